@@ -5,11 +5,16 @@ the same UTC minute describe one train at one poll; a full outer join pairs
 them, and unmatched rows stay one-sided.  m arrival and n departure rows of
 one key give m*n rows.
 
-Physical plan: the entries are parsed once and hash-partitioned once on the
-join key; both join sides are filters of that single exchange, so the join
-adds no shuffle of its own and the log is scanned and parsed only once.  Rows
-with a null key part can never match; a salt spreads them over partitions
-instead of piling them into the partition of the null hash.
+Physical plan: the entries are parsed once and written once as a table
+bucketed on the join key, in a run folder under the session's checkpoint
+folder.  Both join sides are filtered scans of that table; bucketed scans
+report the hash partitioning of the key, so the sort-merge join needs no
+exchange, and the log is scanned and parsed only once.  (Without the
+materialisation the optimizer pushes each side's direction filter below the
+shuffle and the log would be parsed twice.)  The written table also cuts the
+lineage: a lost executor re-reads it instead of re-parsing the log.  Rows
+with a null key part can never match; a salt spreads them over buckets
+instead of piling them into the bucket of the null hash.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.casts import lenient_float
 from quaywatch.functions.time import utc_floor
+from quaywatch.session import bucketed
 
 JOIN_KEY = ("station_id", "vehicle", "platform", "minute", "salt")
 
@@ -50,7 +56,9 @@ def minute_join(entries: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     Keys: equal non-null station id, vehicle and platform, poll times in the
     same ``bucket_seconds`` bucket (a UTC minute by default).
     """
-    shuffled = keyed_entries(entries, bucket_seconds).repartition(*JOIN_KEY)
+    spark = entries.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = bucketed(keyed_entries(entries, bucket_seconds), JOIN_KEY, buckets, "board_entries")
     a = _side(shuffled, "arrival", "a_")
     d = _side(shuffled, "departure", "d_")
     cond = [a["a_" + k] == d["d_" + k] for k in JOIN_KEY]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,3 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def bucketed(df: DataFrame, keys, buckets: int, name: str) -> DataFrame:
+    """Write ``df`` once as a table bucketed and sorted on ``keys`` in a new run folder, and read it back.
+
+    Scans of the table report the hash partitioning of ``keys``, so joins and
+    aggregations on ``keys`` over it (or over filters of it) need no shuffle.
+    Rows are first hash-partitioned into ``buckets`` partitions, so each
+    writer task produces exactly one file per bucket.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
