@@ -56,10 +56,3 @@ def train_calls(entries: DataFrame) -> DataFrame:
         "was_canceled", "snapshots",
     )
 
-
-def early_delay(entries: DataFrame, lead_seconds: int) -> DataFrame:
-    """Per call: delay of the latest snapshot with a delay polled at least ``lead_seconds`` before schedule."""
-    early = F.col("poll_time") <= F.col("sched_time") - F.expr(f"INTERVAL {lead_seconds} SECONDS")
-    ordered = F.when(F.col("delay").isNotNull() & early, snapshot_order())
-    return (call_entries(entries).groupBy(*CALL_KEY)
-            .agg(F.max_by("delay", ordered).alias("early_delay")))

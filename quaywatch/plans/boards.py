@@ -17,6 +17,7 @@ from quaywatch.functions.schemas import (CORRUPT_FIELD, ENTRY_FIELDS, HEADER_FIE
                                          STATIONINFO, STATIONINFO_FIELDS)
 from quaywatch.functions.time import seconds_between, utc_date, utc_hour, utc_minute, whole_seconds_between
 from quaywatch.operators.boards import board_entries, board_headers, header_directions, parse_documents
+from quaywatch.session import materialize
 from quaywatch.sources.tables import read_log, read_table
 
 MESSAGE_ORDER = ("poll_time", "published", "partition", "offset")
@@ -123,7 +124,8 @@ def late_messages(spark: SparkSession, folder: str, allowed_s: int = 60, slice_s
     taken inside each slice, and the maxima of all earlier slices (one row per
     slice) are folded in through a small join.
     """
-    h = _headers(spark, folder).where(F.col("poll_time").isNotNull())
+    h = materialize(_headers(spark, folder).where(F.col("poll_time").isNotNull())
+                    .select("partition", "offset", "published", "poll_time"))
     h = h.withColumn("slice", F.floor(F.unix_micros("published") / F.lit(slice_s * 1_000_000)))
     inner = Window.partitionBy("slice").orderBy("published", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -166,6 +168,8 @@ def latest_entries(entries: DataFrame, group: tuple[str, ...], at: Column | None
     e = entries.where(F.col("station_id").isNotNull() & F.col("poll_time").isNotNull())
     if at is not None:
         e = e.where(F.col("poll_time") <= at)
+    shown = ("pos", "vehicle", "platform", "delay", "sched_time", "far_name")
+    e = materialize(e.select(*dict.fromkeys((*group, *MESSAGE_ORDER, *shown))))
     newest = (e.groupBy(*group).agg(F.max(F.struct(*MESSAGE_ORDER)).alias("m"))
               .select(*group, *[F.col("m." + c).alias(c) for c in MESSAGE_ORDER]))
     return e.join(newest, [*group, *MESSAGE_ORDER], "left_semi")
@@ -203,7 +207,8 @@ def platform_changes(spark: SparkSession, folder: str) -> DataFrame:
     e = _entries(spark, folder).where(
         F.col("station_id").isNotNull() & F.col("vehicle").isNotNull()
         & F.col("platform").isNotNull() & F.col("poll_time").isNotNull())
-    e = e.select("station_id", "vehicle", utc_minute("poll_time").alias("minute"), "direction", "platform")
+    e = materialize(e.select("station_id", "vehicle", utc_minute("poll_time").alias("minute"), "direction",
+                             "platform").distinct())
     a = (e.where(F.col("direction") == "arrival").drop("direction")
          .withColumnRenamed("platform", "arrival_platform").distinct())
     d = (e.where(F.col("direction") == "departure").drop("direction")
@@ -290,9 +295,10 @@ def poll_pair_timing(spark: SparkSession, folder: str, window_s: int = 60) -> Da
     Nearest-partner search is a banded join: departures are keyed by poll
     minute, and each arrival probes its own minute and the two neighbours.
     """
-    h = _headers(spark, folder).where(
+    h = materialize(_headers(spark, folder).where(
         F.col("station_id").isNotNull() & F.col("poll_time").isNotNull()
         & (F.col("has_arrival") != F.col("has_departure")))
+        .select("partition", "offset", "station_id", "poll_time", "has_arrival", "has_departure"))
     minute = F.floor(F.unix_seconds("poll_time") / F.lit(window_s))
     arr = h.where("has_arrival").select("station_id", "partition", "offset", F.col("poll_time").alias("a_time"),
                                         F.explode(F.sequence(minute - 1, minute + 1)).alias("bucket"))
@@ -337,6 +343,6 @@ def heavy_hitter_vehicles(spark: SparkSession, folder: str, support: float = 0.0
     subquery, not a join.
     """
     e = _entries(spark, folder).where(F.col("vehicle").isNotNull()).select("vehicle")
-    total = e.agg(F.count(F.lit(1))).scalar()
-    counts = e.groupBy("vehicle").agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(e.groupBy("vehicle").agg(F.count(F.lit(1)).alias("count")))
+    total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total * F.lit(support))

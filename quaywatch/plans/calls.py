@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quaywatch.functions.time import utc_date, utc_hour, whole_seconds_between
 from quaywatch.operators import calls as C
 from quaywatch.operators.boards import board_entries
+from quaywatch.session import materialize
 from quaywatch.sources.tables import read_log
 
 ON_TIME_THRESHOLD_S = 300
@@ -149,7 +150,7 @@ def delay_rank_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_anomalies(spark: SparkSession, folder: str, z_min: float = 3.0) -> DataFrame:
     """Station-hours whose mean delay lies at least ``z_min`` standard deviations above the station's mean."""
-    hours = delay_by_station_hour(spark, folder).where(F.col("avg_delay").isNotNull())
+    hours = materialize(delay_by_station_hour(spark, folder).where(F.col("avg_delay").isNotNull()))
     stats = (hours.groupBy("station_id", "direction")
              .agg(F.avg("avg_delay").alias("mu"), F.stddev_pop("avg_delay").alias("sigma")))
     j = hours.join(stats, ["station_id", "direction"])
@@ -174,7 +175,8 @@ def transfer_connections(spark: SparkSession, folder: str, min_s: int = 120, max
     buckets; each arrival probes the bucket of ``expected + min_s`` and the next
     one, which covers the whole window, so no station-wide pairing happens.
     """
-    c = _calls(spark, folder).where(~F.col("was_canceled"))
+    c = materialize(_calls(spark, folder).where(~F.col("was_canceled"))
+                    .select("station_id", "direction", "vehicle", "sched_time", "final_delay"))
     expected = F.col("sched_time") + F.make_dt_interval(secs=F.coalesce(F.col("final_delay"), F.lit(0)))
     c = c.withColumn("expected", expected)
 

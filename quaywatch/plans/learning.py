@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quaywatch.operators.boards import board_entries
 from quaywatch.operators.calls import train_calls
 from quaywatch.operators.features import departure_features
+from quaywatch.session import materialize
 from quaywatch.sources.tables import read_log
 
 LATE_S = 300
@@ -36,7 +37,8 @@ def _feature_stages():
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return departure_features(board_entries(read_log(spark, folder)))
+    # Model fitting passes over the data many times; the features are computed once.
+    return materialize(departure_features(board_entries(read_log(spark, folder))))
 
 
 def departure_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +101,8 @@ def station_delay_clusters(spark: SparkSession, folder: str, k: int = 4) -> Data
     Hours without calls take the station's overall mean, so a station is
     compared by shape rather than by which hours it happens to serve.
     """
-    calls = train_calls(board_entries(read_log(spark, folder))).where(F.col("final_delay").isNotNull())
+    calls = materialize(train_calls(board_entries(read_log(spark, folder)))
+                        .where(F.col("final_delay").isNotNull()).select("station_id", "sched_time", "final_delay"))
     hod = F.pmod(F.floor(F.unix_seconds("sched_time") / 3600), 24)
     per_hour = (calls.withColumn("hod", hod).groupBy("station_id")
                 .pivot("hod", list(range(24))).agg(F.avg("final_delay")))

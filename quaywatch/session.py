@@ -63,3 +63,14 @@ def bucketed(df: DataFrame, keys, buckets: int, name: str) -> DataFrame:
     (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
     return spark.table(table)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint folder and return a frame reading it.
+
+    Used where a plan would otherwise evaluate an expensive input (parsed
+    JSON documents) more than once: every consumer reads the checkpoint, and
+    the lineage is cut so a lost executor does not repeat the parse.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
