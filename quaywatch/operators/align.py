@@ -75,8 +75,10 @@ def merge_sides(joined: DataFrame, clock: Column | None = None) -> DataFrame:
     """Fused liveboard rows from a minute join: the 21 table columns plus both poll times.
 
     Shared columns take the arrival's value, else the departure's, column by
-    column.  ``clock`` stamps ``loaded_at`` and ``loaded_at_df`` (processing
-    time by default).
+    column.  ``clock`` stamps ``loaded_at`` (processing time by default);
+    ``loaded_at_df`` is the arrival side's read time, else the departure
+    side's, when the sides carry one (``a_read_at``/``d_read_at``), else the
+    same clock.
     """
     now = clock if clock is not None else F.current_timestamp()
 
@@ -93,6 +95,11 @@ def merge_sides(joined: DataFrame, clock: Column | None = None) -> DataFrame:
             F.col(prefix + "sched_time").alias("time" + suffix),
         ]
 
+    # A side stamped with its read time (streaming) keeps it through the join state.
+    if "a_read_at" in joined.columns:
+        read_at = F.coalesce(F.col("a_read_at"), F.col("d_read_at"))
+    else:
+        read_at = now
     return joined.select(
         now.alias("loaded_at"),
         either("poll_time").alias("timestamp"),
@@ -104,7 +111,7 @@ def merge_sides(joined: DataFrame, clock: Column | None = None) -> DataFrame:
         either("platform").alias("platform"),
         *side("a_", "arr"),
         *side("d_", "dep"),
-        now.alias("loaded_at_df"),
+        read_at.alias("loaded_at_df"),
         F.col("a_poll_time").alias("polled_at_arr"),
         F.col("d_poll_time").alias("polled_at_dep"),
     )

@@ -36,7 +36,8 @@ FLUSH_AFTER_S = 600
 
 def _side(entries: DataFrame, direction: str, prefix: str, lateness: str) -> DataFrame:
     keyed = keyed_entries(entries).where(F.col("direction") == direction)
-    side = keyed.select(*[F.col(c).alias(prefix + c) for c in keyed.columns if c != "direction"])
+    side = keyed.select(*[F.col(c).alias(prefix + c) for c in keyed.columns if c != "direction"],
+                        F.current_timestamp().alias(prefix + "read_at"))
     return side.withWatermark(prefix + "poll_time", lateness)
 
 

@@ -57,3 +57,16 @@ def test_complete_pairs_need_two_good_boards(spark):
     assert kinds == ["bad_body", "http_500", "timeout"]
     encoded = {r.request_id: bytes(r.key) for r in ingest.encode_messages(responses).collect()}
     assert encoded == {1: b"arrival", 3: b"departure", 4: b"arrival"}
+
+
+def test_poll_run_archives_gates_and_publishes(spark):
+    from quaywatch.session import run_folder
+    from quaywatch.streaming.polling import poll_run
+
+    rows = [(1_000_000, T, 0, "OK"), (1_000_000, T, 1, "HALF"), (1_000_000, T, 2, "BAD")]
+    stations = spark.createDataFrame(rows, POLL_STATIONS_SCHEMA)
+    base = run_folder(spark, "poll-test")
+    poll_run(spark, stations, fake_transport, T + dt.timedelta(minutes=5), f"{base}/archive", f"{base}/topic")
+    published = spark.read.parquet(f"{base}/topic").collect()
+    assert sorted((r.station_id, bytes(r.key)) for r in published) == [("OK", b"arrival"), ("OK", b"departure")]
+    assert spark.read.parquet(f"{base}/archive").count() == 6
