@@ -79,16 +79,35 @@ def board_schema(directions=DIRECTIONS, entry: T.StructType = ENTRY,
 
 BOARD_SCHEMA = board_schema()
 
-# Header-only view: the train arrays are read as raw JSON text elements, which
-# is enough to count them and cheaper than typing every entry.
+# Header-only view: train elements are read with a single field, which is
+# enough to count them and far cheaper than typing (or re-rendering) every entry.
+_COUNTED = T.ArrayType(T.StructType([T.StructField("vehicle", S)]))
 HEADER_SCHEMA = T.StructType([
     T.StructField("timestamp", S),
     T.StructField("stationinfo", STATIONINFO),
-    T.StructField("arrivals", T.StructType([T.StructField("arrival", T.ArrayType(S))])),
-    T.StructField("departures", T.StructType([T.StructField("departure", T.ArrayType(S))])),
+    T.StructField("arrivals", T.StructType([T.StructField("arrival", _COUNTED)])),
+    T.StructField("departures", T.StructType([T.StructField("departure", _COUNTED)])),
     T.StructField(CORRUPT_FIELD, S),
 ])
 
+
+def pruned(struct: T.StructType, keep: dict) -> T.StructType:
+    """The fields of ``struct`` named in ``keep`` (nested dicts prune nested structs)."""
+    fields = []
+    for f in struct.fields:
+        if f.name in keep:
+            sub = keep[f.name]
+            dtype = pruned(f.dataType, sub) if isinstance(sub, dict) else f.dataType
+            fields.append(T.StructField(f.name, dtype, f.nullable))
+    return T.StructType(fields)
+
+
+# The entry fields the typed rows use; parsing reads only these.
+ENTRY_READ = pruned(ENTRY, {"delay": True, "stationinfo": True, "time": True, "vehicle": True,
+                            "vehicleinfo": {"type": True}, "platform": True, "canceled": True,
+                            "left": True, "isExtra": True})
+BOARD_READ_SCHEMA = board_schema(entry=ENTRY_READ)
+
 # The stored liveboard table, in table order.  Key: (timestamp, id, vehicle).
 TABLE_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),

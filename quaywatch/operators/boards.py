@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaywatch.functions.casts import epoch_to_timestamp, flag, lenient_bigint, lenient_int, utf8_text
-from quaywatch.functions.schemas import BOARD_SCHEMA, CORRUPT_FIELD, DIRECTIONS, ENTRY, HEADER_SCHEMA
+from quaywatch.functions.schemas import (BOARD_READ_SCHEMA, BOARD_SCHEMA, CORRUPT_FIELD, DIRECTIONS, ENTRY_READ,
+                                         HEADER_SCHEMA)
+from quaywatch.session import spread
 
 JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
 
@@ -40,7 +42,7 @@ def parse_documents(log: DataFrame, schema: T.StructType = BOARD_SCHEMA,
     typed parse are looked at again to tell malformed text from a type
     mismatch inside a valid object.
     """
-    parsed = log.select(
+    parsed = spread(log.select(*dict.fromkeys((*keep, "value")))).select(
         *keep,
         F.col("value").isNull().alias("_null_value"),
         utf8_text("value").alias("_text"),
@@ -116,7 +118,7 @@ def header_directions(headers: DataFrame) -> DataFrame:
 _TAGGED = T.ArrayType(T.StructType([
     T.StructField("direction", T.StringType()),
     T.StructField("pos", T.IntegerType()),
-    T.StructField("e", ENTRY),
+    T.StructField("e", ENTRY_READ),
 ]))
 
 
@@ -172,8 +174,12 @@ def entries_from_documents(parsed: DataFrame) -> DataFrame:
 
 
 def board_entries(log: DataFrame) -> DataFrame:
-    """The log flattened to one typed row per train per board snapshot."""
-    return entries_from_documents(parse_documents(log))
+    """The log flattened to one typed row per train per board snapshot.
+
+    Documents are parsed with the declared board schema pruned to the entry
+    fields the rows carry.
+    """
+    return entries_from_documents(parse_documents(log, BOARD_READ_SCHEMA))
 
 
 ENTRY_COLUMNS = ("partition", "offset", "pos", "direction", "poll_time", "station_id", "vehicle",

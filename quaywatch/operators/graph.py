@@ -3,9 +3,9 @@
 The graphs here are station networks derived from the boards: nodes are
 station ids, edges link a polled station with the far stations its trains
 come from or go to.  Each algorithm iterates joins and aggregations until a
-fixed point; every iteration's result is checkpointed to the session's
-reliable checkpoint folder, which bounds the plan's lineage and lets a job
-survive the loss of executors.
+fixed point; every iteration's result is written to a run folder under the session's
+checkpoint folder and read back, which bounds the plan's lineage and lets a
+job survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywatch.session import checkpoint_root
+from quaywatch.session import materialize
 
 
 def undirected_edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -24,8 +24,7 @@ def undirected_edges(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph-round")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,13 +69,18 @@ def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
         frontier = nxt
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
+             check_every: int = 5) -> DataFrame:
     """``(node, rank)``: weighted PageRank at its fixed point, ranks summing to 1.
 
     ``edges`` has ``src``, ``dst``, ``weight``; transitions are proportional
     to weight, and the mass of nodes without out-edges is spread evenly over
     all nodes.  Iterates until the L1 change falls below ``tol``
-    (``max_iter`` is only a guard against a non-converging input).
+    (``max_iter`` is only a guard against a non-converging input).  Each
+    round's ranks are written to the checkpoint folder and read back (the
+    new ranks refer to the old ones more than once, so an uncut plan would
+    grow geometrically); the dangling mass is a scalar subquery of the same
+    job, and the change is measured every ``check_every`` rounds.
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
@@ -86,18 +90,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                                   "node", "left"))
     n = nodes.count()
     ranks = _cut(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).scalar()
+    for i in range(1, max_iter + 1):
+        dangling = F.coalesce(ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).scalar(), F.lit(0.0))
         flow = (trans.join(ranks, trans["src"] == ranks["node"])
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        base = (1.0 - damping) / n
-        new = (ranks.join(flow, "node", "left").select(
+        new = _cut(ranks.join(flow, "node", "left").select(
             "node", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce(dangling, F.lit(0.0)) / n))
-            .alias("rank"), F.col("rank").alias("_old")))
-        new = _cut(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
+            .alias("rank"),
+            F.col("rank").alias("_old")))
         ranks = new.drop("_old")
-        if delta < tol:
+        if i % check_every == 0 and new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] < tol:
             break
     return ranks.select("node", "rank")

@@ -65,12 +65,31 @@ def bucketed(df: DataFrame, keys, buckets: int, name: str) -> DataFrame:
     return spark.table(table)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and return a frame reading it.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet into a new run folder and return a frame reading it.
 
     Used where a plan would otherwise evaluate an expensive input (parsed
-    JSON documents) more than once: every consumer reads the checkpoint, and
-    the lineage is cut so a lost executor does not repeat the parse.
+    JSON documents) more than once, and to cut the lineage of iterative jobs:
+    every consumer reads the written files, and a lost executor re-reads them
+    instead of repeating the work.  One job writes the data (a reliable RDD
+    checkpoint would compute it twice, once to count and once to write).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots when its scan yields fewer splits than slots.
+
+    Large inputs already have at least one split per slot and are returned
+    unchanged; a small file with a few row groups would otherwise parse its
+    JSON on a few cores while the rest idle.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
