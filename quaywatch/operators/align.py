@@ -50,21 +50,39 @@ def _side(shuffled: DataFrame, direction: str, prefix: str) -> DataFrame:
             .select(*[F.col(c).alias(prefix + c) for c in cols]))
 
 
-def minute_join(entries: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Full outer join of arrival (``a_*``) and departure (``d_*``) rows.
-
-    Keys: equal non-null station id, vehicle and platform, poll times in the
-    same ``bucket_seconds`` bucket (a UTC minute by default).
-    """
+def co_partition(entries: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Keyed entries written once as a table bucketed on the join key (see module notes)."""
     spark = entries.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = bucketed(keyed_entries(entries, bucket_seconds), JOIN_KEY, buckets, "board_entries")
+    return bucketed(keyed_entries(entries, bucket_seconds), JOIN_KEY, buckets, "board_entries")
+
+
+def join_sides(shuffled: DataFrame) -> DataFrame:
+    """Full outer join of the arrival (``a_*``) and departure (``d_*``) rows of co-partitioned entries."""
     a = _side(shuffled, "arrival", "a_")
     d = _side(shuffled, "departure", "d_")
     cond = [a["a_" + k] == d["d_" + k] for k in JOIN_KEY]
     return a.join(d, cond, "full")
 
 
+def minute_join(entries: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Full outer join of arrival (``a_*``) and departure (``d_*``) rows.
+
+    Keys: equal non-null station id, vehicle and platform, poll times in the
+    same ``bucket_seconds`` bucket (a UTC minute by default).
+    """
+    return join_sides(co_partition(entries, bucket_seconds))
+
+
+def table_key_present() -> Column:
+    """Entries whose own poll time, station and vehicle are all present.
+
+    Only these can produce storable rows: an entry missing one of them can
+    never match, so it yields exactly one fused row, and that row is a reject.
+    """
+    return F.col("poll_time").isNotNull() & F.col("station_id").isNotNull() & F.col("vehicle").isNotNull()
+
+
 def side_kind(a_present: Column, d_present: Column) -> Column:
     return (F.when(a_present & d_present, F.lit("matched"))
             .when(a_present, F.lit("arrival_only"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.schemas import TABLE_COLUMNS, TABLE_KEY
 from quaywatch.operators import boards, table
-from quaywatch.operators.align import merge_sides, minute_join, side_kind
+from quaywatch.operators.align import co_partition, join_sides, merge_sides, minute_join, side_kind, table_key_present
+from quaywatch.session import run_folder
 from quaywatch.sources.tables import read_landing, read_log
 
 
@@ -59,9 +60,36 @@ def board_fusion(spark: SparkSession, folder: str) -> DataFrame:
     return fused_rows(spark, folder).select(*TABLE_COLUMNS)
 
 
+def load_liveboard(spark: SparkSession, folder: str, out: str, clock=None) -> dict[str, str]:
+    """The load job: message log to the stored table, its rejects and the quarantine.
+
+    Writes ``out/table`` (one row per key, partitioned by UTC poll date; a
+    rerun over the same log overwrites exactly the same days),
+    ``out/rejects`` beside it and ``out/quarantine`` (messages that are not
+    board documents).  The log is parsed once: the keyed entries are written
+    bucketed on the join key, and the table and the rejects are two filtered
+    reads of them (an entry missing a key part never matches, so its rejects
+    need no join).
+    """
+    log = read_log(spark, folder)
+    shuffled = co_partition(boards.board_entries(log))
+    stored = table.liveboard_rows(merge_sides(join_sides(shuffled.where(table_key_present())), clock))
+    rejected = table.rejects(merge_sides(join_sides(shuffled.where(~table_key_present())), clock))
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("table", "rejects", "quarantine")}
+    table.write_table(stored, paths["table"])
+    rejected.write.mode("overwrite").parquet(paths["rejects"])
+    boards.corrupt_records(log).write.mode("overwrite").parquet(paths["quarantine"])
+    return paths
+
+
 def liveboard_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored liveboard table: one row per poll time, station and vehicle."""
-    return table.liveboard_rows(fused_rows(spark, folder))
+    """The stored liveboard table: one row per poll time, station and vehicle.
+
+    Runs :func:`load_liveboard` into a new run folder and reads the written
+    table back.
+    """
+    paths = load_liveboard(spark, folder, run_folder(spark, "liveboard-load"))
+    return spark.read.parquet(paths["table"]).select(*TABLE_COLUMNS)
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,26 +132,45 @@ def fusion_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("stored"), F.lit(0)).alias("stored"))
 
 
+def compaction_job(spark: SparkSession, folder: str, out: str) -> str:
+    """Write the landing compacted to one row per key into ``out`` (a separate folder; the landing is only read)."""
+    table.write_table(table.compact_landing(read_landing(spark, folder)), out)
+    return out
+
+
 def liveboard_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """The append-only landing compacted to one row per key."""
-    return table.compact_landing(read_landing(spark, folder))
+    """The append-only landing compacted to one row per key, written to its own folder and read back."""
+    out = compaction_job(spark, folder, run_folder(spark, "liveboard-compacted"))
+    return spark.read.parquet(out).select(*TABLE_COLUMNS)
 
 
 def table_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the compacted table with a non-null station id."""
-    return liveboard_compaction(spark, folder).agg(F.count("id").alias("rows"))
+    return table.compact_landing(read_landing(spark, folder)).agg(F.count("id").alias("rows"))
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten rows of the compacted table in key order."""
-    t = liveboard_compaction(spark, folder)
+    t = table.compact_landing(read_landing(spark, folder))
     return (t.orderBy(*[F.col(k).asc() for k in TABLE_KEY]).limit(10)
             .select("timestamp", "id", "vehicle", "platform", "delayarr", "delaydep", "loaded_at"))
 
 
+def merge_job(spark: SparkSession, folder: str, out: str, clock=None) -> str:
+    """Upsert rows fused from the log into the landed table and write the result to ``out``.
+
+    Keys present only in the landing keep their row unchanged; a key fused
+    from the log replaces the landed row.  Rerunning over the same inputs
+    rewrites the same days with the same rows.
+    """
+    table.write_table(table.merge_into(read_landing(spark, folder), fused_rows(spark, folder, clock)), out)
+    return out
+
+
 def liveboard_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows fused from the log upserted into the landed table, one row per key."""
-    return table.merge_into(read_landing(spark, folder), fused_rows(spark, folder))
+    """Rows fused from the log upserted into the landed table, one row per key (written, then read back)."""
+    out = merge_job(spark, folder, run_folder(spark, "liveboard-merged"))
+    return spark.read.parquet(out).select(*TABLE_COLUMNS)
 
 
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,11 @@ def bucketed(df: DataFrame, keys, buckets: int, name: str) -> DataFrame:
     table = f"{name}_{uuid.uuid4().hex[:12]}"
     (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(table))
-    return spark.table(table)
+    out = spark.table(table)
+    # The frame keeps the resolved relation (files and bucket spec); the catalog
+    # entry of this external, run-private table is not needed any more.
+    spark.sql(f"DROP TABLE {table}")
+    return out
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:

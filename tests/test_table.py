@@ -53,3 +53,21 @@ def test_write_table_rerun_is_idempotent_and_day_scan_prunes(spark, data_root):
     assert "PartitionFilters: [isnotnull(poll_date" in plan
     want = stored.where(F.to_date(F.col("timestamp")) == F.lit(day))
     assert fixed(scan) == fixed(want)
+
+
+def test_load_job_writes_table_rejects_and_quarantine(spark, data_root):
+    folder = f"{data_root}/odd"
+    out = run_folder(spark, "load-test")
+    clock = F.lit("2030-01-01 00:00:00").cast("timestamp")
+    paths = liveboard.load_liveboard(spark, folder, out, clock)
+    first = spark.read.parquet(paths["table"])
+    assert "poll_date" in first.columns
+    first_rows = fixed(first)
+    assert first_rows == fixed(liveboard.liveboard_table(spark, folder))
+    assert fixed(spark.read.parquet(paths["table"])) == fixed(table.liveboard_rows(liveboard.fused_rows(spark, folder)))
+    n_rejects = spark.read.parquet(paths["rejects"]).count()
+    assert n_rejects == liveboard.rejected_rows(spark, folder).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == liveboard.corrupt_records(spark, folder).count()
+    liveboard.load_liveboard(spark, folder, out, clock)
+    assert fixed(spark.read.parquet(paths["table"])) == first_rows
+    assert spark.read.parquet(paths["rejects"]).count() == n_rejects
