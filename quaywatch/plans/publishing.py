@@ -16,7 +16,7 @@ from quaywatch.sources.connectors import publish
 from quaywatch.sources.http import fetch, http_transport
 from quaywatch.sources.tables import read_log, read_table
 from quaywatch.streaming import fusion
-from quaywatch.streaming.replay import StagedLog
+from quaywatch.streaming.replay import StagedLog, files_per_batch
 
 BASE_URL_CONF = "quaywatch.api.base_url"
 # Without a configured API the requests go to a local closed port and fail fast.
@@ -54,7 +54,8 @@ def store_to_wide_column_table(spark: SparkSession, folder: str, slices: int = 4
     base = run_folder(spark, "store")
     run = fusion.StreamRun(f"{base}/source", f"{base}/table", f"{base}/checkpoint")
     staged = StagedLog(spark, run.source)
-    staged.append(read_log(spark, folder), slices)
+    per = files_per_batch(spark)
+    staged.append(read_log(spark, folder), slices, per)
     staged.append_flush(fusion.FLUSH_AFTER_S)
-    fusion.run_to_end(fusion.start_fusion(spark, run.source, run.landing, run.checkpoint), run)
+    fusion.run_to_end(fusion.start_fusion(spark, run.source, run.landing, run.checkpoint, files_per_batch=per), run)
     return fusion.keyed_table(spark, run)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quaywatch.operators.boards import board_entries, board_headers, header_directions
 from quaywatch.session import run_folder
 from quaywatch.sources.tables import read_log
-from quaywatch.streaming.replay import StagedLog, read_staged, without_flush
+from quaywatch.streaming.replay import StagedLog, files_per_batch, read_staged, without_flush
 
 LATENESS = "1 minute"
 
@@ -28,11 +28,12 @@ def _run(spark: SparkSession, folder: str, build, output_mode: str, name: str, s
     """Stage the log, run ``build(stream)`` to the end, and return (output folder, checkpoint)."""
     base = run_folder(spark, name)
     staged = StagedLog(spark, f"{base}/source")
-    staged.append(read_log(spark, folder), slices)
+    per = files_per_batch(spark)
+    staged.append(read_log(spark, folder), slices, per)
     if flush_after_s:
         staged.append_flush(flush_after_s)
     out, checkpoint = f"{base}/output", f"{base}/checkpoint"
-    result = build(read_staged(spark, staged.folder))
+    result = build(read_staged(spark, staged.folder, per))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")

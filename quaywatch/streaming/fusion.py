@@ -27,7 +27,7 @@ from quaywatch.operators.boards import board_entries
 from quaywatch.operators.table import resolve_keys, storable
 from quaywatch.session import run_folder
 from quaywatch.sources.tables import read_log
-from quaywatch.streaming.replay import StagedLog, read_staged, without_flush
+from quaywatch.streaming.replay import StagedLog, files_per_batch, read_staged, without_flush
 
 LATENESS = "1 minute"
 BAND_SECONDS = 60
@@ -106,6 +106,7 @@ def replay(spark: SparkSession, log: DataFrame, slices: int = 4, restart_after:
            flush_after_s: int = FLUSH_AFTER_S) -> StreamRun:
     """Replay ``log`` through the fusion stream until drained and flushed.
 
+    The log is cut into ``slices`` publish-time slices, one micro-batch each.
     With ``restart_after``, the first ``restart_after`` slices are processed,
     the query ends, the remaining slices arrive, and the query restarts from
     the same checkpoint.
@@ -113,15 +114,20 @@ def replay(spark: SparkSession, log: DataFrame, slices: int = 4, restart_after:
     base = run_folder(spark, "liveboard-stream")
     run = StreamRun(f"{base}/source", f"{base}/landing", f"{base}/checkpoint")
     staged = StagedLog(spark, run.source)
+    per = files_per_batch(spark)
+
+    def start():
+        return start_fusion(spark, run.source, run.landing, run.checkpoint, files_per_batch=per)
+
     if restart_after is None:
-        staged.append(log, slices)
+        staged.append(log, slices, per)
     else:
         cut = _publish_cut(log, restart_after, slices)
-        staged.append(log.where(F.col("timestamp") < cut), restart_after)
-        run_to_end(start_fusion(spark, run.source, run.landing, run.checkpoint), run)
-        staged.append(log.where(F.col("timestamp") >= cut), max(slices - restart_after, 1))
+        staged.append(log.where(F.col("timestamp") < cut), restart_after, per)
+        run_to_end(start(), run)
+        staged.append(log.where(F.col("timestamp") >= cut), max(slices - restart_after, 1), per)
     staged.append_flush(flush_after_s)
-    run_to_end(start_fusion(spark, run.source, run.landing, run.checkpoint), run)
+    run_to_end(start(), run)
     return run
 
 

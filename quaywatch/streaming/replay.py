@@ -50,11 +50,15 @@ class StagedLog:
         return {s.getPath().getName(): s.getPath() for s in fs.listStatus(path)
                 if s.getPath().getName().startswith("part-")}
 
-    def append(self, log: DataFrame, slices: int) -> None:
-        """Write ``log`` as ``slices`` files covering consecutive publish-time ranges."""
+    def append(self, log: DataFrame, slices: int, files_per_slice: int = 1) -> None:
+        """Write ``log`` as ``slices * files_per_slice`` files covering consecutive publish-time ranges.
+
+        Reading ``files_per_slice`` files per trigger gives one micro-batch per
+        slice whose files are parsed in parallel.
+        """
         before = set(self._data_files())
         (log.select(*LOG_SCHEMA.fieldNames())
-         .repartitionByRange(slices, "timestamp", "partition", "offset")
+         .repartitionByRange(slices * files_per_slice, "timestamp", "partition", "offset")
          .sortWithinPartitions("timestamp", "partition", "offset")
          .write.mode("append").parquet(self.folder))
         self._order(before)
@@ -92,6 +96,11 @@ def flush_messages(spark: SparkSession, poll_epoch: int) -> DataFrame:
                      F.timestamp_seconds("epoch").alias("timestamp"), "timestampType")
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """Files read per micro-batch: enough to keep the task slots busy parsing both join sides."""
+    return max(1, spark.sparkContext.defaultParallelism // 2)
+
+
 def read_staged(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """The staged log as a stream, ``files_per_batch`` files per micro-batch, oldest first."""
     return (spark.readStream.schema(LOG_SCHEMA)
