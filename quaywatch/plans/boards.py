@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaywatch.functions.casts import epoch_to_timestamp, lenient_double, lenient_int, utf8_text
+from quaywatch.functions.casts import epoch_to_timestamp, lenient_double, lenient_int
 from quaywatch.functions.schemas import (CORRUPT_FIELD, ENTRY_FIELDS, HEADER_FIELDS,
                                          STATIONINFO, STATIONINFO_FIELDS)
 from quaywatch.functions.time import seconds_between, utc_date, utc_hour, utc_minute, whole_seconds_between

@@ -8,7 +8,7 @@ so a day's ranking never gathers all of that day's calls in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.time import utc_date, utc_hour, whole_seconds_between
@@ -84,6 +84,26 @@ def origin_destination_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("calls"), F.avg("final_delay").alias("avg_final_delay")))
 
 
+# Final-delay buckets in seconds: label and lower bound (inclusive); below the first bound is 'early'.
+DELAY_BUCKETS = (("on_time", 0), ("1-5m", 60), ("5-15m", 300), ("15-30m", 900), ("30m+", 1800))
+
+
+def delay_bucket(delay: Column) -> Column:
+    """Bucket label of a final delay: 'early' below 0 s, the buckets above, 'unknown' when null."""
+    expr = F.when(delay.isNull(), F.lit("unknown")).when(delay < 0, F.lit("early"))
+    for i, (label, low) in enumerate(DELAY_BUCKETS):
+        upper = DELAY_BUCKETS[i + 1][1] if i + 1 < len(DELAY_BUCKETS) else None
+        expr = expr.when(delay < upper, F.lit(label)) if upper is not None else expr.otherwise(F.lit(label))
+    return expr
+
+
+def delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Train calls per station, direction and final-delay bucket."""
+    c = _calls(spark, folder)
+    return (c.groupBy("station_id", "direction", delay_bucket(F.col("final_delay")).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("calls")))
+
+
 def cancellations_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Calls and cancelled calls per station, direction and day."""
     c = _calls(spark, folder)

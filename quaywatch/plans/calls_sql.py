@@ -129,3 +129,12 @@ SELECT h.station_id, h.direction, h.hour, h.avg_delay, s.mu, s.sigma, (h.avg_del
 FROM h JOIN s USING (station_id, direction)
 WHERE s.sigma > 0 AND (h.avg_delay - s.mu) / s.sigma >= 3
 """
+
+DELAY_HISTOGRAM_SQL = "WITH " + CALLS_CTE + r"""
+SELECT station_id, direction,
+       CASE WHEN final_delay IS NULL THEN 'unknown' WHEN final_delay < 0 THEN 'early'
+            WHEN final_delay < 60 THEN 'on_time' WHEN final_delay < 300 THEN '1-5m'
+            WHEN final_delay < 900 THEN '5-15m' WHEN final_delay < 1800 THEN '15-30m' ELSE '30m+' END AS bucket,
+       count(*) AS calls
+FROM calls GROUP BY 1, 2, 3
+"""
