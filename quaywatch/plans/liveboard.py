@@ -113,10 +113,10 @@ def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def fusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per station: matched, one-sided, joined and stored row counts.
 
-    Joined counts and stored counts come from the same fused rows; the
-    stored side is resolved per key and both are aggregated per station, so
-    the fused rows are computed once per branch and joined on the small
-    per-station results.
+    Joined and stored counts come from the same fused rows (the log is parsed
+    once into the bucketed entries both branches read); the stored branch
+    resolves keys first, both are reduced per station, and only the small
+    per-station results are joined.
     """
     fused = fused_rows(spark, folder)
     a, d = F.col("polled_at_arr").isNotNull(), F.col("polled_at_dep").isNotNull()
