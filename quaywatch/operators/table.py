@@ -49,21 +49,30 @@ def rejects(fused: DataFrame) -> DataFrame:
     return fused.where(~key_present()).select(reject_reason().alias("reason"), *fused.columns)
 
 
-def precedence(columns: list[str]) -> list[Column]:
-    """Ordering of competing rows of one key, best first."""
+def precedence(columns: list[str], landed: Column | None = None) -> list[Column]:
+    """Ordering of competing rows of one key, best first.
+
+    Rows of a landing (frames with ``batch_id``) break ties by write time,
+    batch and platform before the remaining columns; ``landed`` restricts
+    that to the rows it marks, so freshly fused rows in the same window keep
+    the plain content order.
+    """
     both = F.col("polled_at_arr").isNotNull() & F.col("polled_at_dep").isNotNull()
     order = [both.desc(), F.col("polled_at_dep").desc_nulls_last(),
              F.col("polled_at_arr").desc_nulls_last()]
     if "batch_id" in columns:
-        order += [F.col("loaded_at").desc_nulls_last(), F.col("batch_id").desc_nulls_last(),
-                  F.col("platform").asc_nulls_last()]
+        def only_landed(c: str) -> Column:
+            return F.col(c) if landed is None else F.when(landed, F.col(c))
+        order += [only_landed("loaded_at").desc_nulls_last(), only_landed("batch_id").desc_nulls_last(),
+                  only_landed("platform").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in FIXED_COLUMNS if c not in TABLE_KEY]
     return order
 
 
-def resolve_keys(rows: DataFrame, extra_order: list[Column] | None = None) -> DataFrame:
+def resolve_keys(rows: DataFrame, extra_order: list[Column] | None = None,
+                 landed: Column | None = None) -> DataFrame:
     """One row per (timestamp, id, vehicle): the best row by :func:`precedence`."""
-    order = (extra_order or []) + precedence(rows.columns)
+    order = (extra_order or []) + precedence(rows.columns, landed)
     w = Window.partitionBy(*TABLE_KEY).orderBy(*order)
     return (rows.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
@@ -91,7 +100,8 @@ def merge_into(old_landing: DataFrame, new_fused: DataFrame) -> DataFrame:
            .withColumn("_source", F.lit(0)))
     old = old_landing.select(*TABLE_COLUMNS, "polled_at_arr", "polled_at_dep", "batch_id",
                              F.lit(1).alias("_source"))
-    return resolve_keys(new.unionByName(old), [F.col("_source").asc()]).select(*TABLE_COLUMNS)
+    return resolve_keys(new.unionByName(old), [F.col("_source").asc()],
+                        landed=F.col("_source") == 1).select(*TABLE_COLUMNS)
 
 
 def poll_date() -> Column:

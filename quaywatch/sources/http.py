@@ -42,7 +42,7 @@ def _fetcher(transport: Transport):
         for pdf in batches:
             out = []
             for station, direction, endpoint in zip(pdf["station_id"], pdf["direction"], pdf["endpoint"]):
-                sent = pd.Timestamp.now(tz="UTC").tz_localize(None)
+                sent = pd.Timestamp.now(tz="UTC")
                 t0 = time.monotonic()
                 status, body, error = transport(endpoint)
                 elapsed = int((time.monotonic() - t0) * 1000)

@@ -71,3 +71,16 @@ def test_load_job_writes_table_rejects_and_quarantine(spark, data_root):
     liveboard.load_liveboard(spark, folder, out, clock)
     assert fixed(spark.read.parquet(paths["table"])) == first_rows
     assert spark.read.parquet(paths["rejects"]).count() == n_rejects
+
+
+def test_merge_keeps_table_order_for_new_rows_and_landing_order_for_old(spark, data_root):
+    folder = f"{data_root}/odd"
+    clock = F.lit("2030-01-01 00:00:00").cast("timestamp")
+    fused = liveboard.fused_rows(spark, folder, clock)
+    landing_rows = read_landing(spark, folder)
+    merged = table.merge_into(landing_rows, fused)
+    new_table = table.liveboard_rows(fused)
+    new_keys = new_table.select("timestamp", "id", "vehicle")
+    assert fixed(merged.join(new_keys, ["timestamp", "id", "vehicle"], "left_semi")) == fixed(new_table)
+    old_only = table.compact_landing(landing_rows).join(new_keys, ["timestamp", "id", "vehicle"], "left_anti")
+    assert fixed(merged.join(new_keys, ["timestamp", "id", "vehicle"], "left_anti")) == fixed(old_only)
