@@ -136,3 +136,43 @@ SELECT station_id, json_extract_string(a, '$.header') AS header, json_extract_st
 FROM alerts WHERE json_type(a) <> 'NULL'
 GROUP BY 1, 2, 3
 """
+
+SCHEMA_DRIFT_SQL = "WITH " + ENTRIES_CTE + r""",
+found AS (
+  SELECT "partition", "offset", 'header' AS level, unnest(json_keys(j)) AS field FROM docs
+  UNION ALL
+  SELECT "partition", "offset", 'header_stationinfo', unnest(json_keys(json_extract(j, '$.stationinfo')))
+  FROM docs WHERE json_type(json_extract(j, '$.stationinfo')) = 'OBJECT'
+  UNION ALL
+  SELECT "partition", "offset", 'entry', unnest(json_keys(e)) FROM raw_entries WHERE json_type(e) = 'OBJECT'
+)
+SELECT level, field, count(DISTINCT ("partition", "offset")) AS messages
+FROM found
+WHERE NOT (level = 'header' AND field IN ('timestamp', 'station', 'stationinfo', 'arrivals', 'departures'))
+  AND NOT (level = 'header_stationinfo' AND field IN ('locationX', 'locationY', 'id', 'name'))
+  AND NOT (level = 'entry' AND field IN ('id', 'delay', 'station', 'stationinfo', 'time', 'vehicle', 'vehicleinfo',
+                                         'platform', 'platforminfo', 'canceled', 'left', 'isExtra',
+                                         'departureConnection'))
+GROUP BY level, field
+"""
+
+STATION_DIRECTORY_RECONCILE_SQL = "WITH " + ENTRIES_CTE + r""",
+sightings AS (
+  SELECT json_extract_string(j, '$.stationinfo.id') AS id, json_extract_string(j, '$.stationinfo.name') AS name,
+         TRY_CAST(json_extract_string(j, '$.stationinfo.locationX') AS DOUBLE) AS x,
+         TRY_CAST(json_extract_string(j, '$.stationinfo.locationY') AS DOUBLE) AS y
+  FROM docs
+  UNION ALL
+  SELECT far_id, far_name, TRY_CAST(far_x AS DOUBLE), TRY_CAST(far_y AS DOUBLE) FROM entries
+)
+SELECT s.id AS station_id, count(*) AS sightings, count(DISTINCT s.name) AS names,
+       bool_or(d.station_id IS NOT NULL) AS in_directory,
+       CASE WHEN bool_or(d.station_id IS NOT NULL) THEN coalesce(bool_or(s.name <> d.name), false) END
+         AS name_mismatch,
+       CASE WHEN bool_or(d.station_id IS NOT NULL)
+            THEN coalesce(bool_or(abs(s.x - d.location_x) > 1e-5 OR abs(s.y - d.location_y) > 1e-5), false) END
+         AS coord_mismatch
+FROM sightings s LEFT JOIN network_stations d ON s.id = d.station_id
+WHERE s.id IS NOT NULL
+GROUP BY s.id
+"""

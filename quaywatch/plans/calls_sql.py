@@ -138,3 +138,10 @@ SELECT station_id, direction,
        count(*) AS calls
 FROM calls GROUP BY 1, 2, 3
 """
+
+VEHICLE_TRAJECTORIES_SQL = "WITH " + CALLS_CTE + f"""
+SELECT vehicle, {DAY} AS day, CAST(count(*) AS INTEGER) AS calls,
+       list(station_id ORDER BY sched_time, direction <> 'arrival', station_id) AS stations,
+       list(sched_time ORDER BY sched_time, direction <> 'arrival', station_id) AS times
+FROM calls GROUP BY 1, 2
+"""

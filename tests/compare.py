@@ -6,12 +6,17 @@ import datetime as dt
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, np.datetime64):
+        v = pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
