@@ -47,3 +47,23 @@ def test_utc_truncation_ignores_session_zone(spark):
         assert r.d == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reports_do_not_depend_on_session_zone(spark, data_root):
+    from quaywatch.plans import boards, calls
+
+    folder = f"{data_root}/sf0.001"
+
+    def epochs(df):
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(repr, df.select(cols).collect()))
+
+    want = [epochs(calls.delay_by_station_hour(spark, folder)), epochs(boards.poll_gaps(spark, folder)),
+            epochs(calls.punctuality_daily(spark, folder))]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = [epochs(calls.delay_by_station_hour(spark, folder)), epochs(boards.poll_gaps(spark, folder)),
+               epochs(calls.punctuality_daily(spark, folder))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
