@@ -31,6 +31,11 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[key][:n]
 
 
+def weights(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers for a polynomial over n values, and their inverses, which shift a range to the start."""
+    return _power(_BASE, n), _power(pow(_BASE, -1, 1 << 64), n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -65,9 +70,9 @@ def hashed_words(texts: pa.StringArray, lower: bool = False) -> tuple[np.ndarray
     cut[ends] = True
     starts = np.flatnonzero(word & (cut[:-1] | ~np.concatenate(([False], word[:-1]))))
     stops = np.flatnonzero(word & (cut[1:] | ~np.concatenate((word[1:], [False])))) + 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _power(_BASE, len(data)))))
-    inverse = pow(_BASE, -1, 1 << 64)
-    hashes = (sums[stops] - sums[starts]) * _power(inverse, len(data))[starts]
+    up, down = weights(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up)))
+    hashes = (sums[stops] - sums[starts]) * down[starts]
     return mix(hashes + (stops - starts).astype(np.uint64)), np.searchsorted(starts, ends)
 
 
