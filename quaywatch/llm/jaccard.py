@@ -3,7 +3,9 @@
 Two sets with a Jaccard similarity of at least ``percent`` differ in few
 shingles.  Cut by hash into more parts than they can differ in, they must agree
 on a whole part, so documents that share a part's fingerprint are the only
-candidates.  Copies with equal sets are joined first and count as one.
+candidates.  How many shingles of two sets fall into each range of hash values
+bounds how much they differ, which drops most that agree on a part by chance.
+Copies with equal sets are joined first and count as one.
 
 Candidates form families.  A family's sets are compared in the tasks with
 inverted lists, and relations between sets save most of that work:
@@ -41,7 +43,10 @@ from quaywatch.sources.tables import read_table
 BLOCK_SHINGLES = 3_000_000
 #: A part without shingles tells nothing; so many of them are made up for by further parts.
 SPARE = 1
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
+#: Larger groups that agree on a part are joined unseen instead of being compared.
+LARGE_GROUP = 20_000
+RANGES = 128
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary"
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -98,22 +103,56 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         classes = SizeClasses(percent)
         for batch in batches:
             for rows in slices(batch, 1):
-                counts, a, b, prints = [], [], [], []
+                counts, a, b, prints, ranges = [], [], [], [], []
                 for found in shingle_sets(rows.column(1), size):
                     counts.append(len(found))
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                     prints.append(part_prints(found, classes))
+                    in_range = np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=RANGES)
+                    ranges.append(np.minimum(in_range, 255).astype(np.uint8).tobytes())
                 ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(counts, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                     pa.array(np.array(b, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prints).view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "parts"])
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prints).view(np.int64))),
+                    pa.array(ranges, pa.binary())], ["doc_id", "n_shingles", "set_a", "set_b", "parts", "ranges"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PROFILE)
 
 
+def _may_link(sizes: np.ndarray, ranges: np.ndarray, size: np.ndarray, one: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be as similar as ``percent`` to others, by their sizes and by their shingles in each range."""
+    differ = np.abs(ranges - one).sum(1)
+    return ((100 + percent) * differ <= (100 - percent) * (sizes + size)) & (
+        100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
+
+
+def candidate_edges(table: pa.Table, percent: int) -> pa.Table:
+    """Edges that connect, within each part's group, all sets with a chain of possible links."""
+    table = table.sort_by("part").combine_chunks()
+    part, ids, sizes = (table.column(c).to_numpy() for c in ("part", "doc_id", "n_shingles"))
+    ranges = np.frombuffer(b"".join(table.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    ends = np.append(starts[1:], len(part))
+    two = starts[ends - starts == 2]
+    two = two[_may_link(sizes[two], ranges[two], sizes[two + 1], ranges[two + 1], percent)]
+    a, b = [ids[two]], [ids[two + 1]]
+    for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
+        left, reached = np.arange(start, end), []
+        while len(left):
+            if not reached:
+                reached, left = [int(left[0])], left[1:]
+            at = reached.pop()
+            near = _may_link(sizes[left], ranges[left], sizes[at], ranges[at], percent)
+            a.append(np.full(np.count_nonzero(near), ids[at]))
+            b.append(ids[left[near]])
+            reached += left[near].tolist()
+            left = left[~near]
+    edges = np.unique(np.stack((np.concatenate(a), np.concatenate(b)), 1), axis=0)
+    return pa.table({"doc_id": edges.max(1), "first_id": edges.min(1)})
+
+
 def family_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(i, linked)`` for each set of a family that is sorted by size: the sets linked with set i."""
     sizes = np.array([len(s) for s in sets])
@@ -165,17 +204,32 @@ def _links_in_group(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
 
+def _thin(stars: DataFrame) -> DataFrame:
+    """The same connections with fewer edges: what a document is joined to is joined to the smallest of it."""
+    least = F.min("first_id").over(Window.partitionBy("doc_id"))
+    return stars.withColumn("least", least).select(
+        F.when(F.col("first_id") == F.col("least"), F.col("doc_id")).otherwise(F.col("first_id")).alias("doc_id"),
+        F.col("least").alias("first_id")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest doc_id that links lead to from each document."""
     profile = materialize(profiles(docs, size, percent), "shingle-profiles")
     key = ["set_a", "set_b", "n_shingles"]
     first = materialize(profile.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")), "shingle-sets")
     once = profile.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-    part = Window.partitionBy("part").orderBy("doc_id")
-    stars = (once.select("doc_id", "n_shingles", F.explode("parts").alias("part"))
-             .withColumn("first_id", F.first("doc_id").over(part)).where("doc_id != first_id")
-             .select("doc_id", "first_id").distinct())
-    family = connected_components(undirected_edges(stars, "doc_id", "first_id"))
+    group = Window.partitionBy("part")
+    agreeing = once.select("doc_id", F.explode("parts").alias("part")).select(
+        "doc_id", "part", F.count(F.lit(1)).over(group).alias("n"), F.min("doc_id").over(group).alias("first_id")).where("n > 1")
+    agreeing = materialize(agreeing, "agreeing-parts")
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = profile.select(F.col("doc_id").alias("id"), "n_shingles", "ranges")
+    near = agreeing.where(f"n <= {LARGE_GROUP}").join(known, F.col("doc_id") == F.col("id")).select(
+        "part", "doc_id", "n_shingles", "ranges").groupBy(F.pmod(F.xxhash64("part"), F.lit(shards))).applyInArrow(
+        lambda t: candidate_edges(t, percent), "doc_id long, first_id long")
+    large = agreeing.where(f"n > {LARGE_GROUP} AND doc_id != first_id").select("doc_id", "first_id")
+    stars = near.unionByName(large).distinct()
+    family = connected_components(undirected_edges(_thin(_thin(stars)), "doc_id", "first_id"))
     members = family.toDF("id", "family")
     sized = members.join(profile.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     weights = sized.groupBy(F.col("family").alias("family_")).agg(F.sum("n_shingles").alias("weight"))

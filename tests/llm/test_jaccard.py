@@ -42,10 +42,11 @@ def corpus():
     return [(order[i] + 3, t) for i, t in enumerate(docs)]
 
 
-@pytest.mark.parametrize("size,percent,block", [(3, 90, None), (5, 80, 700)])
+@pytest.mark.parametrize("size,percent,block", [(3, 90, None), (5, 80, None), (5, 80, 700)])
 def test_components_match_brute_force(spark, monkeypatch, size, percent, block):
     if block:
         monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", block)
+        monkeypatch.setattr(jaccard, "LARGE_GROUP", 4)
     docs = corpus()
     rows = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, component_id string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(rows, size, percent).collect()}
