@@ -26,6 +26,7 @@ repeated rows are one document; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -45,7 +46,8 @@ BLOCK_SHINGLES = 3_000_000
 SPARE = 1
 #: Larger groups that agree on a part are joined unseen instead of being compared.
 LARGE_GROUP = 20_000
-RANGES = 128
+#: Ranges of hash values in which shingles are counted, in half a byte each.
+RANGES = 256
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary"
 
 
@@ -109,8 +111,9 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                     prints.append(part_prints(found, classes))
-                    in_range = np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=RANGES)
-                    ranges.append(np.minimum(in_range, 255).astype(np.uint8).tobytes())
+                    in_range = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=RANGES)
+                    in_range = np.minimum(in_range, 15).astype(np.uint8)
+                    ranges.append((in_range[::2] | in_range[1::2] << 4).tobytes())
                 ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(counts, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
@@ -132,7 +135,8 @@ def candidate_edges(table: pa.Table, percent: int) -> pa.Table:
     """Edges that connect, within each part's group, all sets with a chain of possible links."""
     table = table.sort_by("part").combine_chunks()
     part, ids, sizes = (table.column(c).to_numpy() for c in ("part", "doc_id", "n_shingles"))
-    ranges = np.frombuffer(b"".join(table.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
+    packed = np.frombuffer(b"".join(table.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES // 2)
+    ranges = np.concatenate((packed & 15, packed >> 4), 1).view(np.int8)
     starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
     ends = np.append(starts[1:], len(part))
     two = starts[ends - starts == 2]
@@ -212,6 +216,33 @@ def _thin(stars: DataFrame) -> DataFrame:
         F.col("least").alias("first_id")).distinct()
 
 
+def _place(members: DataFrame, percent: int) -> DataFrame:
+    """``(id, family, group)``: small families share groups, large ones are cut so that all possible links stay inside one.
+
+    Sets link only with sets of nearly their size, so a large family is first
+    cut into bands of sizes that overlap, then each band into pairs of blocks.
+    """
+    limit = F.lit(float(BLOCK_SHINGLES))
+    weight = members.groupBy(F.col("family").alias("family_")).agg(F.sum("n_shingles").alias("weight"))
+    total = weight.agg(F.sum("weight")).first()[0] or 0
+    groups = max(members.sparkSession.sparkContext.defaultParallelism, 4 * total // BLOCK_SHINGLES)
+    weighed = members.join(weight, F.col("family") == F.col("family_")).drop("family_")
+    small = weighed.where(F.col("weight") <= limit).select(
+        "id", "family", F.pmod(F.xxhash64("family"), F.lit(groups)).cast("string").alias("group"))
+    step = math.log(100 / percent * 1.001)
+    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / F.lit(step))
+    banded = weighed.where(F.col("weight") > limit).select(
+        "id", "family", "n_shingles", F.explode(F.array(size_class, size_class + 1)).alias("band"))
+    blocks = banded.groupBy(F.col("family").alias("family_"), F.col("band").alias("band_")).agg(
+        F.ceil(F.sum("n_shingles") / limit).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.concat_ws(
+        ",", F.col("family"), F.col("band"), F.least(F.col("block"), j), F.greatest(F.col("block"), j)))
+    large = banded.join(blocks, (F.col("family") == F.col("family_")) & (F.col("band") == F.col("band_"))).withColumn(
+        "block", block).select("id", "family", F.explode(pairs).alias("group"))
+    return small.unionByName(large)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest doc_id that links lead to from each document."""
     profile = materialize(profiles(docs, size, percent), "shingle-profiles")
@@ -231,18 +262,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = near.unionByName(large).distinct()
     family = connected_components(undirected_edges(_thin(_thin(stars)), "doc_id", "first_id"))
     members = family.toDF("id", "family")
-    sized = members.join(profile.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
-    weights = sized.groupBy(F.col("family").alias("family_")).agg(F.sum("n_shingles").alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
-    groups = max(1, -(-total // BLOCK_SHINGLES), members.sparkSession.sparkContext.defaultParallelism)
-    blocks = F.ceil(F.col("weight") / F.lit(BLOCK_SHINGLES)).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = members.join(weights.select("family_", blocks.alias("blocks")), F.col("family") == F.col("family_"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.concat_ws(
-        ",", F.col("family"), F.least(F.col("block"), j), F.greatest(F.col("block"), j)))
-    single = F.array(F.pmod(F.xxhash64("family"), F.lit(groups)).cast("string"))
-    placed = placed.withColumn("block", block).select(
-        "id", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(single)).alias("group"))
+    placed = materialize(_place(members.join(known, "id").select("id", "family", "n_shingles"), percent), "family-groups")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     links = texts.join(placed, F.col("doc_id") == F.col("id")).select("doc_id", "text", "family", "group") \
         .groupBy("group").applyInArrow(lambda t: _links_in_group(t, size, percent), "a long, b long")
