@@ -41,7 +41,7 @@ from quaywatch.session import materialize
 from quaywatch.sources.tables import read_table
 
 #: Shingles held by one task at once, and by one block of a family.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 2_000_000
 #: A part without shingles tells nothing; so many of them are made up for by further parts.
 SPARE = 1
 #: Larger groups that agree on a part are joined unseen instead of being compared.
@@ -161,11 +161,12 @@ def family_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np
     """``(i, linked)`` for each set of a family that is sorted by size: the sets linked with set i."""
     sizes = np.array([len(s) for s in sets])
     tokens = np.unique(np.concatenate(sets))
-    ids = [np.searchsorted(tokens, s) for s in sets]
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(np.concatenate(ids), kind="stable")
-    posted = owner[order]  # for each shingle the positions of its sets, smallest set first
-    at = np.concatenate(([0], np.cumsum(np.bincount(np.concatenate(ids), minlength=len(tokens)))))
+    ids = [np.searchsorted(tokens, s).astype(np.int32) for s in sets]
+    every = np.concatenate(ids)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    posted = owner[np.argsort(every, kind="stable")]  # for each shingle the positions of its sets, smallest set first
+    at = np.concatenate(([0], np.cumsum(np.bincount(every, minlength=len(tokens)))))
+    del every, owner, tokens
     answered, overlaps = ids[0][:0], np.zeros(len(sets), np.int64)
     for i, mine in enumerate(ids):
         low = int(np.searchsorted(sizes, -(-sizes[i] * percent // 100)))
