@@ -6,10 +6,10 @@ also occurs in a document with a smaller doc_id.
 Every window is named by its anchor, the smallest hash of the short word runs in
 it, so equal windows have equal anchors and neighbouring windows mostly share
 one.  A passage is a run of windows with one anchor.  Anchors of one document
-alone are settled by a grouped minimum, as are anchors whose passages are all
-equal.  The passages of the other anchors are the reference shards: each shard
-streams its passages in order of doc_id through a suffix automaton of the
-earlier ones, whose matching statistics give the maximal spans to remove.
+alone need no more work, and of equal passages only the first goes on: its
+copies are removed whole.  Different passages of one anchor form the reference
+shards: each shard streams its passages in order of doc_id through a suffix
+automaton of the earlier ones, whose matching statistics give the maximal spans to remove.
 
 Automata of a whole corpus cannot be broadcast, so a shard holds only passages
 that can match.  An anchor with more than ``HOT_PASSAGES`` passages, which an
@@ -194,13 +194,16 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """``(doc_id, start, end)`` in words: what an earlier document already holds; spans may overlap."""
     passages = materialize(find_passages(docs, size), "passages")
     anchors = passages.groupBy(F.col("anchor").alias("anchor_")).agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("n"),
-        (F.min("print") != F.max("print")).alias("differ")).where("first_id < last_id")
-    shared = materialize(passages.join(anchors, F.col("anchor") == F.col("anchor_")).select(
-        "doc_id", "anchor", "start", "windows", "first_id", "n", "differ"), "shared-passages")
-    equal = shared.where("NOT differ AND doc_id > first_id").select(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor_")
+    shared = materialize(passages.join(anchors, F.col("anchor") == F.col("anchor_"), "left_semi"), "shared-passages")
+    first_of = shared.groupBy(F.col("anchor").alias("anchor_"), F.col("print").alias("print_")).agg(F.min("doc_id").alias("first_id"))
+    judged = materialize(shared.join(first_of, (F.col("anchor") == F.col("anchor_")) & (F.col("print") == F.col("print_"))),
+                         "judged-passages")
+    equal = judged.where("doc_id > first_id").select(
         "doc_id", F.col("start").cast("long"), (F.col("start") + F.col("windows") + size - 1).cast("long").alias("end"))
-    few, hot = shared.where(f"differ AND n <= {HOT_PASSAGES}"), shared.where(f"differ AND n > {HOT_PASSAGES}")
+    different = judged.where("doc_id = first_id").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).select(
+        "doc_id", "anchor", "start", "windows", "n")
+    few, hot = different.where(f"n BETWEEN 2 AND {HOT_PASSAGES}"), different.where(f"n > {HOT_PASSAGES}")
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, few.count() // SHARD_PASSAGES)
     matched = _open_passages(docs, few, size, False).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
         lambda t: _shard_spans(t, size), "doc_id long, start long, end long")
