@@ -76,7 +76,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     ``edges`` has ``src``, ``dst``, ``weight``; transitions are proportional
     to weight, and the mass of nodes without out-edges is spread evenly over
     all nodes.  Iterates until the L1 change falls below ``tol``
-    (``max_iter`` is only a guard against a non-converging input).  Each
+    and raises an error if that takes more than ``max_iter`` rounds.  Each
     round's ranks are written to the checkpoint folder and read back (the
     new ranks refer to the old ones more than once, so an uncut plan would
     grow geometrically); the dangling mass is a scalar subquery of the same
@@ -101,5 +101,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
             F.col("rank").alias("_old")))
         ranks = new.drop("_old")
         if i % check_every == 0 and new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")

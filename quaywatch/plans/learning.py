@@ -51,7 +51,7 @@ def departure_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
     train = data.where("is_train")
     test = data.where(~F.col("is_train"))
     gbt = GBTRegressor(featuresCol="features", labelCol="final_delay", lossType="absolute",
-                       maxIter=30, maxDepth=3, stepSize=0.3, seed=7)
+                       maxIter=60, maxDepth=4, stepSize=0.3, seed=7)
     model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
     return model.transform(test).select("station_id", "vehicle", "sched_time",
                                         F.col("prediction").alias("predicted_delay"))

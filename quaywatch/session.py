@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="quaywatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not ctx_dir.isDefined():
         spark.sparkContext.setCheckpointDir(root)

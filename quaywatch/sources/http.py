@@ -31,7 +31,10 @@ def http_transport(base_url: str, timeout_s: float = 30.0) -> Transport:
             with urllib.request.urlopen(base_url + endpoint, timeout=timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", "replace"), None
+            try:
+                return e.code, e.read().decode("utf-8", "replace"), None
+            except Exception as broken:  # the status is known although its page could not be read
+                return e.code, None, f"{type(broken).__name__}: {broken}"
         except Exception as e:  # a failed request is data, not a task failure
             return None, None, f"{type(e).__name__}: {e}"
     return get

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.schemas import LOG_SCHEMA
 
+#: End of the year 9999; greater poll times are no timestamps.
+LAST_SECOND = 253_402_300_800 - 86_400
 FLUSH_STATION = "\u0000flush"
 FLUSH_VEHICLE = "\u0000flush"
 
@@ -72,10 +74,11 @@ class StagedLog:
             self.next_index += 1
 
     def append_flush(self, after_seconds: int) -> None:
-        """Append the helper board pair polled ``after_seconds`` past the newest poll so far."""
+        """Append the helper board pair polled ``after_seconds`` past the newest poll or publish time so far."""
+        polled = F.get_json_object(F.col("value").cast("string"), "$.timestamp").try_cast("long")
         newest = (self.spark.read.schema(LOG_SCHEMA).parquet(self.folder)
-                  .select(F.max("timestamp").alias("t")).first()["t"])
-        poll = int(newest.timestamp()) + after_seconds if newest is not None else after_seconds
+                  .select(F.greatest(F.max(F.unix_seconds("timestamp")), F.max(F.when(polled < LAST_SECOND, polled))).alias("t")).first()["t"])
+        poll = (newest or 0) + after_seconds
         before = set(self._data_files())
         flush_messages(self.spark, poll).coalesce(1).write.mode("append").parquet(self.folder)
         self._order(before)
