@@ -159,29 +159,32 @@ def candidate_edges(table: pa.Table, percent: int) -> pa.Table:
 
 def family_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """``(i, linked)`` for each set of a family that is sorted by size: the sets linked with set i."""
-    sizes = np.array([len(s) for s in sets])
+    n, sizes = len(sets), np.array([len(s) for s in sets])
     tokens = np.unique(np.concatenate(sets))
     ids = [np.searchsorted(tokens, s).astype(np.int32) for s in sets]
-    every = np.concatenate(ids)
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-    posted = owner[np.argsort(every, kind="stable")]  # for each shingle the positions of its sets, smallest set first
-    at = np.concatenate(([0], np.cumsum(np.bincount(every, minlength=len(tokens)))))
-    del every, owner, tokens
-    answered, overlaps = ids[0][:0], np.zeros(len(sets), np.int64)
+    # All lists in one array, shingle by shingle, each with the positions of its sets, smallest set first.
+    postings = np.concatenate(ids).astype(np.int64) * n + np.repeat(np.arange(n), sizes)
+    postings.sort()
+    posted = (postings % n).astype(np.int32)
+
+    def overlaps_with(shingle: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of the shingles each set from position low to high has; the rest of the lists is skipped."""
+        first = shingle.astype(np.int64) * n
+        start, end = np.searchsorted(postings, first + low), np.searchsorted(postings, first + high)
+        blocks = [posted[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        return np.bincount(np.concatenate([posted[:0], *blocks]), minlength=high)[low:high]
+
+    answered, overlaps = ids[0][:0], np.zeros(n, np.int64)
     for i, mine in enumerate(ids):
         low = int(np.searchsorted(sizes, -(-sizes[i] * percent // 100)))
         high = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        gone, new = np.setdiff1d(answered, mine, True), np.setdiff1d(mine, answered, True)
-        if len(gone) + len(new) >= len(mine) // 2:
-            lists = [posted[at[t]: at[t + 1]] for t in mine]
-            answered, overlaps = mine, np.bincount(np.concatenate(lists), minlength=len(sets))
+        if len(answered) + len(mine) - 2 * overlaps[i] >= len(mine) // 2:
+            # Later sets are no smaller, so none of them asks for positions before low.
+            answered, overlaps[low:] = mine, overlaps_with(mine, low, n)
             shared = overlaps[low:high]
         else:
-            shared = overlaps[low:high].copy()
-            for tokens_of, sign in ((gone, -1), (new, 1)):
-                for t in tokens_of:
-                    block = posted[at[t]: at[t + 1]]
-                    shared[block[np.searchsorted(block, low): np.searchsorted(block, high)] - low] += sign
+            shared = (overlaps[low:high] + overlaps_with(np.setdiff1d(mine, answered, True), low, high)
+                      - overlaps_with(np.setdiff1d(answered, mine, True), low, high))
         union = sizes[i] + sizes[low:high] - shared
         linked = np.flatnonzero(100 * shared >= percent * union) + low
         yield i, linked[linked != i]
