@@ -81,20 +81,3 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots when its scan yields fewer splits than slots.
-
-    Large inputs already have at least one split per slot and are returned
-    unchanged; a small file with a few row groups would otherwise parse its
-    JSON on a few cores while the rest idle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as it is
-        return df
-    return df if splits >= slots else df.repartition(slots)
