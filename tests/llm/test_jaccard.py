@@ -69,3 +69,21 @@ def test_linked_sets_always_share_a_part():
 
 def test_empty_table(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_family_links_equal_all_pairs(percent):
+    rng = np.random.default_rng(percent)
+    found = 0
+    for _ in range(20):
+        base = rng.integers(0, 1 << 62, rng.integers(1, 300)).astype(np.uint64)
+        sets = [np.unique(np.concatenate((base[:1], base[rng.random(len(base)) > rng.random() * 0.2],
+                                          rng.integers(0, 1 << 62, rng.integers(0, 10)).astype(np.uint64))))
+                for _ in range(rng.integers(1, 40))]
+        sets.sort(key=len)
+        for i, linked in jaccard.family_links(sets, percent):
+            expected = [j for j in range(len(sets)) if j != i and 100 * len(np.intersect1d(sets[i], sets[j]))
+                        >= percent * len(np.union1d(sets[i], sets[j]))]
+            assert linked.tolist() == expected
+            found += len(expected)
+    assert found
