@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,10 @@ BLOCK_SHINGLES = 2_000_000
 SPARE = 1
 #: Larger groups that agree on a part are joined unseen instead of being compared.
 LARGE_GROUP = 20_000
-#: Ranges of hash values in which shingles are counted, in half a byte each.
-RANGES = 256
+#: Ranges of hash values in which the shingles of small sets are counted; larger sets get more, up to the second.
+RANGES, MOST_RANGES = 256, 1 << 15
+#: How far two counts are apart at least, by the difference of their last four bits.
+APART = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary"
 
 
@@ -99,6 +101,33 @@ def part_prints(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
     return np.concatenate(out) if out else found[:0]
 
 
+def range_counts(found: np.ndarray) -> bytes:
+    """How many shingles lie in each range of hash values: the last four bits of each count.
+
+    Ranges grow with the set, so that each holds few shingles and the counts
+    of unrelated sets differ more than those of linked sets can.
+    """
+    ranges = RANGES
+    while ranges < MOST_RANGES and len(found) > 8 * ranges:
+        ranges *= 2
+    shift = np.uint64(64 - (ranges.bit_length() - 1))
+    counts = (np.bincount((found >> shift).astype(np.int64), minlength=ranges) & 15).astype(np.uint8)
+    return (counts[::2] | counts[1::2] << 4).tobytes()
+
+
+def _common_ranges(packed: list[bytes]) -> np.ndarray:
+    """The counts of several sets, one row each, over the ranges of the set with the fewest."""
+    fewest, rows = min(map(len, packed)), []
+    for one in packed:
+        halves = np.frombuffer(one, np.uint8)
+        while len(halves) > fewest:
+            sums = (halves & 15) + (halves >> 4) & 15
+            halves = sums[::2] | sums[1::2] << 4
+        rows.append(halves)
+    halves = np.stack(rows)
+    return np.concatenate((halves & 15, halves >> 4), 1)
+
+
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: its set's size, a 128-bit digest of the set and the fingerprints of its parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +140,7 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                     prints.append(part_prints(found, classes))
-                    in_range = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=RANGES)
-                    in_range = np.minimum(in_range, 15).astype(np.uint8)
-                    ranges.append((in_range[::2] | in_range[1::2] << 4).tobytes())
+                    ranges.append(range_counts(found))
                 ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(counts, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
@@ -124,9 +151,9 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PROFILE)
 
 
-def _may_link(sizes: np.ndarray, ranges: np.ndarray, size: np.ndarray, one: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets can be as similar as ``percent`` to others, by their sizes and by their shingles in each range."""
-    differ = np.abs(ranges - one).sum(1)
+def _may_link(sizes: np.ndarray, ranges: np.ndarray, size: int, one: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be as similar as ``percent`` to another, by their sizes and by their shingles in each range."""
+    differ = APART[(ranges - one) & 15].sum(1, dtype=np.int64)
     return ((100 + percent) * differ <= (100 - percent) * (sizes + size)) & (
         100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
 
@@ -135,20 +162,17 @@ def candidate_edges(table: pa.Table, percent: int) -> pa.Table:
     """Edges that connect, within each part's group, all sets with a chain of possible links."""
     table = table.sort_by("part").combine_chunks()
     part, ids, sizes = (table.column(c).to_numpy() for c in ("part", "doc_id", "n_shingles"))
-    packed = np.frombuffer(b"".join(table.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES // 2)
-    ranges = np.concatenate((packed & 15, packed >> 4), 1).view(np.int8)
-    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-    ends = np.append(starts[1:], len(part))
-    two = starts[ends - starts == 2]
-    two = two[_may_link(sizes[two], ranges[two], sizes[two + 1], ranges[two + 1], percent)]
-    a, b = [ids[two]], [ids[two + 1]]
-    for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
+    packed = table.column("ranges")
+    cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+    a, b = [ids[:0]], [ids[:0]]
+    for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        ranges = _common_ranges(packed[start:end].to_pylist())
         left, reached = np.arange(start, end), []
         while len(left):
             if not reached:
                 reached, left = [int(left[0])], left[1:]
             at = reached.pop()
-            near = _may_link(sizes[left], ranges[left], sizes[at], ranges[at], percent)
+            near = _may_link(sizes[left], ranges[left - start], sizes[at], ranges[at - start], percent)
             a.append(np.full(np.count_nonzero(near), ids[at]))
             b.append(ids[left[near]])
             reached += left[near].tolist()
@@ -157,8 +181,12 @@ def candidate_edges(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"doc_id": edges.max(1), "first_id": edges.min(1)})
 
 
-def family_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """``(i, linked)`` for each set of a family that is sorted by size: the sets linked with set i."""
+def family_links(sets: list[np.ndarray], percent: int,
+                 settled: Callable[[int], bool] = lambda i: False) -> Iterator[tuple[int, np.ndarray]]:
+    """``(i, linked)`` for sets of a family that is sorted by size: the sets linked with set i.
+
+    The middle set comes first, then the others by size.  Each is answered unless ``settled`` when its turn comes.
+    """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     tokens = np.unique(np.concatenate(sets))
     ids = [np.searchsorted(tokens, s).astype(np.int32) for s in sets]
@@ -174,11 +202,15 @@ def family_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np
         blocks = [posted[a:b] for a, b in zip(start.tolist(), end.tolist())]
         return np.bincount(np.concatenate([posted[:0], *blocks]), minlength=high)[low:high]
 
-    answered, overlaps = ids[0][:0], np.zeros(n, np.int64)
-    for i, mine in enumerate(ids):
+    first = n // 2
+    answered, overlaps = ids[first], overlaps_with(ids[first], 0, n)
+    for i in (first, *range(first), *range(first + 1, n)):
+        if i != first and settled(i):
+            continue
+        mine = ids[i]
         low = int(np.searchsorted(sizes, -(-sizes[i] * percent // 100)))
         high = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        if len(answered) + len(mine) - 2 * overlaps[i] >= len(mine) // 2:
+        if i != first and len(answered) + len(mine) - 2 * overlaps[i] >= len(mine) // 2:
             # Later sets are no smaller, so none of them asks for positions before low.
             answered, overlaps[low:] = mine, overlaps_with(mine, low, n)
             shared = overlaps[low:high]
@@ -203,8 +235,9 @@ def _links_in_group(table: pa.Table, size: int, percent: int) -> pa.Table:
             for part in slices(batch, 1):
                 sets += shingle_sets(part.column(1), size)
         order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), ids[i]))
-        label = np.arange(len(sets))
-        for i, linked in family_links([sets[i] for i in order], percent):
+        label, middle = np.arange(len(sets)), len(sets) // 2
+        # Links between sets that both are connected to the middle one would connect nothing new.
+        for i, linked in family_links([sets[i] for i in order], percent, lambda i: label[i] == label[middle]):
             others = np.unique(label[linked])
             for other in others[others != label[i]]:
                 out.append((int(ids[order[i]]), int(ids[order[int(linked[label[linked] == other][0])]])))
@@ -255,8 +288,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     once = profile.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
     group = Window.partitionBy("part")
     agreeing = once.select("doc_id", F.explode("parts").alias("part")).select(
-        "doc_id", "part", F.count(F.lit(1)).over(group).alias("n"), F.min("doc_id").over(group).alias("first_id")).where("n > 1")
-    agreeing = materialize(agreeing, "agreeing-parts")
+        "doc_id", F.count(F.lit(1)).over(group).alias("n"), F.min("doc_id").over(group).alias("first_id"),
+        F.bit_xor(F.xxhash64("doc_id")).over(group).alias("part")).where("n > 1")
+    # Near copies agree on many parts; parts with the same members are one group.
+    agreeing = materialize(agreeing.distinct(), "agreeing-parts")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = profile.select(F.col("doc_id").alias("id"), "n_shingles", "ranges")
     near = agreeing.where(f"n <= {LARGE_GROUP}").join(known, F.col("doc_id") == F.col("id")).select(

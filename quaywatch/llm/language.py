@@ -83,7 +83,7 @@ def html_evidence(pages: DataFrame) -> DataFrame:
     hidden = r"(?is)<(script|style|nav)\b.*?</\1>|<!--.*?-->|<[^>]*>"
     host = F.regexp_replace(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1)), r"^www\.", "")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z]+)", 1))
-    known = lambda c: F.when(c != "", c)
+    known = lambda c: F.when(c != "", c)
     return pages.select("*", F.regexp_replace("html", hidden, " ").alias("text"), known(declared).alias("declared"),
                         known(host).alias("host")).withColumns({
                             "domain": F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1), "suffix": F.regexp_extract("host", r"([^.]+)$", 1)})

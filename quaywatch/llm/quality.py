@@ -55,7 +55,7 @@ def _repeated_words(text: Column, w: Column) -> Column:
     A window becomes one long: its hash above, its position in the low bits.  A
     primitive sort puts equal windows side by side, so long texts cost n log n.
     """
-    shift = lambda v, by: F.call_function("shiftleft", v, by)
+    shift = lambda v, by: F.call_function("shiftleft", v, by)
     zero = F.lit(0).cast("long")
 
     def windows(bits: Column) -> Column:
@@ -63,7 +63,7 @@ def _repeated_words(text: Column, w: Column) -> Column:
             F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), bits).bitwiseOR(i.cast("long"))))
 
     def covered(found: Column, bits: Column) -> Column:
-        hash_of = lambda i: F.call_function("shiftrightunsigned", F.get(found, i), bits)
+        hash_of = lambda i: F.call_function("shiftrightunsigned", F.get(found, i), bits)
         twice = F.filter(found, lambda v, i: F.coalesce(hash_of(i) == hash_of(i - 1), F.lit(False))
                          | F.coalesce(hash_of(i) == hash_of(i + 1), F.lit(False)))
         at = F.sort_array(F.transform(twice, lambda v: v.bitwiseAND(shift(F.lit(1).cast("long"), bits) - 1)))

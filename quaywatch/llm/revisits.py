@@ -75,7 +75,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "base", F.when(F.col("at").isNotNull() & F.col("page").isNotNull(), F.coalesce("latest", "carried")))
 
     stored, own = F.col("base.stored"), F.col("own")
-    weak = lambda tag: F.regexp_replace(tag, "^W/", "")
+    weak = lambda tag: F.regexp_replace(tag, "^W/", "")
     tag, date = _value(own, "etag"), _value(own, "last-modified")
     agrees = F.when(tag.isNotNull(), weak(tag).eqNullSafe(weak(_value(stored, "etag")))).when(
         date.isNotNull(), date.eqNullSafe(_value(stored, "last-modified"))).otherwise(True)

@@ -142,7 +142,7 @@ class ChainField:
 def made_up_lines(count: int, seed: int = 7) -> list[tuple[str, str]]:
     """``(text, secret)`` lines to learn from; every value is invented, drawn from a seeded generator."""
     rng = random.Random(seed)
-    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
     digits, hexes = "0123456789", "0123456789abcdef"
     letters = "abcdefghijklmnopqrstuvwxyz"
     every = letters + letters.upper() + digits
@@ -246,7 +246,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the patterns' spans, and all spans."""
     docs = read_table(spark, folder, "documents")
     found = scan(docs, train(docs))
-    named = lambda spans: F.array_join(F.transform(
+    named = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]

@@ -26,7 +26,7 @@ def brute(text, items):
 
 def cases():
     rng = random.Random(5)
-    some = lambda n: " ".join(rng.choice("aa bb CC dd é9 ü".split()) for _ in range(n))
+    some = lambda n: " ".join(rng.choice("aa bb CC dd é9 ü".split()) for _ in range(n))
     items = [(i, some(n)) for i, n in enumerate([30, 12, 10, 9, 4, 1, 25, 25])] + [(20, None), (21, " ?!"), (22, "zz yy")]
     items.append((23, items[0][1]))
     docs = [None, "", "?", "ZZ, yy", "zz", *[some(n) for n in (50, 300, 9, 2000)]]

@@ -27,7 +27,10 @@ def brute(docs, size, percent):
 
 def corpus():
     rng = random.Random(11)
-    word = lambda: rng.choice(["the", "of", "É", "Zug"]) if rng.random() < .3 else f"w{rng.randrange(4000)}"
+
+    def word():
+        return rng.choice(["the", "of", "É", "Zug"]) if rng.random() < .3 else f"w{rng.randrange(4000)}"
+
     docs = [None, "", " \n", "one", "ONE", "one two", "one two", "one two three", "x\x1cy z é", "a b c"]
     for n in (12, 25, 60, 60, 200, 200, 900):
         base = [word() for _ in range(n)]
@@ -67,6 +70,29 @@ def test_linked_sets_always_share_a_part():
             assert len(np.intersect1d(jaccard.part_prints(a, classes), jaccard.part_prints(b, classes)))
 
 
+def test_counts_in_ranges_never_part_linked_sets_but_part_unrelated_ones():
+    rng = np.random.default_rng(2)
+    for n in (5, 300, 2040, 2060, 9000, 40_000):
+        a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
+        other = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
+        for keep in (1.0, 0.95, 0.9, 0.82):
+            b = np.union1d(a[: int(n * keep)], other[: int(n * (1 - keep) / 4)])
+            both = len(np.intersect1d(a, b))
+            ranges = jaccard._common_ranges([jaccard.range_counts(a), jaccard.range_counts(b)])
+            linked = 100 * both >= 80 * (len(a) + len(b) - both)
+            assert not linked or jaccard._may_link(np.array([len(a)]), ranges[:1], len(b), ranges[1], 80)[0]
+        ranges = jaccard._common_ranges([jaccard.range_counts(a), jaccard.range_counts(other)])
+        assert not jaccard._may_link(np.array([len(a)]), ranges[:1], len(other), ranges[1], 80)[0]
+
+
+def test_sets_with_known_connections_are_not_answered_again():
+    base = np.arange(100, dtype=np.uint64)
+    sets = [base[:98], base[:99], base, np.arange(500, 620, dtype=np.uint64)]
+    label = [0, 0, 0, 1]
+    answered = [i for i, _ in jaccard.family_links(sets, 90, lambda i: label[i] == label[2])]
+    assert answered == [2, 3]
+
+
 def test_empty_table(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

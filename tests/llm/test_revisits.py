@@ -19,7 +19,7 @@ def test_latest_earlier_response(spark):
         at = start + timedelta(minutes=30 * rng.randrange(200)) if rng.random() < .97 else None
         rows.append((i, f"http://Site.example/{rng.randrange(5)}{rng.choice(['', '/', '#top'])}", at, status, headers, f"d{i}", "x"))
     got = {r["record_id"]: r for r in revisits.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
-    page = lambda r: r[1].lower().split("#")[0].rstrip("/")
+    page = lambda r: r[1].lower().split("#")[0].rstrip("/")
     assert len(got) == sum(r[3] == 304 for r in rows)
     for i, r in got.items():
         mine = rows[i]

@@ -7,7 +7,7 @@ from quaywatch.llm import sharding
 
 def test_sizes_slots_and_mixture(spark, monkeypatch):
     monkeypatch.setattr(sharding, "SLICE_ROWS", 37)
-    source = lambda i: "hot" if i % 3 == 0 else None if i % 50 == 1 else f"s{i % 7}"
+    source = lambda i: "hot" if i % 3 == 0 else None if i % 50 == 1 else f"s{i % 7}"
     rows = spark.createDataFrame([(i, source(i), "x") for i in range(1003)] + [(5, source(5), "x")],
                                  "doc_id long, source string, rank string")
     got = sharding.interleave(rows, 8).collect()

@@ -22,7 +22,7 @@ def brute(docs, size):
 
 def corpus():
     rng = random.Random(4)
-    run = lambda n: [f"w{rng.randrange(3000)}é" if rng.random() < .7 else rng.choice(["the", "Of", "of"]) for _ in range(n)]
+    run = lambda n: [f"w{rng.randrange(3000)}é" if rng.random() < .7 else rng.choice(["the", "Of", "of"]) for _ in range(n)]
     passages = [run(n) for n in (20, 49, 50, 51, 60, 120, 300)] + [["ha"] * 130, ["a", "b"] * 60]
     docs = [None, "", "\n", " ".join(run(49))]
     for _ in range(60):
@@ -51,7 +51,7 @@ def test_kept_words_match_brute_force(spark, monkeypatch, hot):
 
 def test_automaton_gives_the_longest_match():
     rng = random.Random(8)
-    draw = lambda n: [rng.choice([b"a", b"b", b"c"]) for _ in range(n)]
+    draw = lambda n: [rng.choice([b"a", b"b", b"c"]) for _ in range(n)]
     automaton, added = substrings.SuffixAutomaton(), []
     for _ in range(30):
         words = draw(rng.randrange(1, 25))
