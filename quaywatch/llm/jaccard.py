@@ -2,8 +2,10 @@
 
 Two sets with a Jaccard similarity of at least ``percent`` differ in few
 shingles.  Cut by hash into more parts than they can differ in, they must agree
-on a whole part, so documents that share a part's fingerprint are the only
-candidates.  How many shingles of two sets fall into each range of hash values
+on whole parts, so documents that share a part's fingerprint are the only
+candidates.  There are a quarter more parts than needed, so each set can leave
+out as many of its most frequent ones: of the parts that two linked sets agree
+on, the rarest always stays.  How many shingles of two sets fall into each range of hash values
 bounds how much they differ, which drops most that agree on a part by chance.
 Copies with equal sets are joined first and count as one.
 
@@ -42,15 +44,16 @@ from quaywatch.sources.tables import read_table
 
 #: Shingles held by one task at once, and by one block of a family.
 BLOCK_SHINGLES = 2_000_000
-#: A part without shingles tells nothing; so many of them are made up for by further parts.
-SPARE = 1
+#: One more part for so many that linked sets can differ in, and one more.  A set leaves out as many parts:
+#: first those without shingles, then those that most sets have.
+PER_SPARE = 4
 #: Larger groups that agree on a part are joined unseen instead of being compared.
 LARGE_GROUP = 20_000
 #: Ranges of hash values in which the shingles of small sets are counted; larger sets get more, up to the second.
 RANGES, MOST_RANGES = 256, 1 << 15
 #: How far two counts are apart at least, by the difference of their last four bits.
 APART = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary"
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary, spares array<int>"
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -75,19 +78,27 @@ class SizeClasses:
             self.last.append((self.last[-1] + 1) * 100 // self.percent)
         return bisect_left(self.last, n)
 
-    def parts(self, k: int) -> int:
-        """More parts than two linked sets, the larger in range k, can differ in; 0 if they must be equal."""
+    def parts(self, k: int) -> tuple[int, int]:
+        """How many parts sets are cut into if the larger is in range k, and how many of them are spare.
+
+        Without the spare ones they are still more than linked sets can differ in.  No parts if these must be equal.
+        """
         self.of(self.last[-1] + 1 if k >= len(self.last) else 1)
         differ = 2 * self.last[k] * (100 - self.percent) // (100 + self.percent)
-        return differ + 1 + SPARE if differ else 0
+        spare = 1 + differ // PER_SPARE
+        return (differ + 1 + spare, spare) if differ else (0, 0)
+
 
+def part_prints(found: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, list[int]]:
+    """Fingerprints of the parts of one sorted set, for its own size range and the next.
 
-def part_prints(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Fingerprints of the parts of one sorted set, for its own size range and the next."""
-    k, out = classes.of(len(found)), []
+    The last bit of each is that of its size range's number.  Second, for both values of this bit: how many of
+    these fingerprints the set may leave out.
+    """
+    k, out, spares = classes.of(len(found)), [found[:0]], [0, 0]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(found))))
     for size_class in (k, k + 1):
-        parts = classes.parts(size_class)
+        parts, spare = classes.parts(size_class)
         if not parts:
             continue
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -95,10 +106,11 @@ def part_prints(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
         prints = sums[at[1:]] - sums[at[:-1]]
         names = np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32)
         full = at[1:] > at[:-1]
-        if parts - np.count_nonzero(full) > SPARE:
+        spares[size_class & 1] = max(0, spare - (parts - np.count_nonzero(full)))
+        if parts - np.count_nonzero(full) > spare:
             full[:] = True
-        out.append(mix(prints + mix(names))[full])
-    return np.concatenate(out) if out else found[:0]
+        out.append(mix(prints + mix(names))[full] & ~np.uint64(1) | np.uint64(size_class & 1))
+    return np.concatenate(out), spares
 
 
 def range_counts(found: np.ndarray) -> bytes:
@@ -134,19 +146,22 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         classes = SizeClasses(percent)
         for batch in batches:
             for rows in slices(batch, 1):
-                counts, a, b, prints, ranges = [], [], [], [], []
+                counts, a, b, prints, ranges, spares = [], [], [], [], [], []
                 for found in shingle_sets(rows.column(1), size):
                     counts.append(len(found))
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    prints.append(part_prints(found, classes))
+                    parts, spare = part_prints(found, classes)
+                    prints.append(parts)
+                    spares.append(spare)
                     ranges.append(range_counts(found))
                 ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(counts, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                     pa.array(np.array(b, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prints).view(np.int64))),
-                    pa.array(ranges, pa.binary())], ["doc_id", "n_shingles", "set_a", "set_b", "parts", "ranges"])
+                    pa.array(ranges, pa.binary()), pa.array(spares, pa.list_(pa.int32()))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "parts", "ranges", "spares"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PROFILE)
 
@@ -280,18 +295,28 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
     return small.unionByName(large)
 
 
+def agreeing_parts(sets: DataFrame) -> DataFrame:
+    """``(doc_id, part, n, first_id)``: groups of n sets that agree on a part; all linked sets meet in some group.
+
+    Near copies agree on many parts; parts with the same members are one group.
+    """
+    part = Window.partitionBy("part")
+    by_frequency = Window.partitionBy("doc_id", F.col("part").bitwiseAND(1)).orderBy(F.desc("n"), "part")
+    shared = sets.select("doc_id", "spares", F.explode("parts").alias("part")).withColumn(
+        "n", F.count(F.lit(1)).over(part)).where("n > 1")
+    rare = shared.withColumn("place", F.row_number().over(by_frequency)).where("place > spares[int(part & 1)]")
+    return rare.select(
+        "doc_id", F.bit_xor(F.xxhash64("doc_id")).over(part).alias("part"), F.count(F.lit(1)).over(part).alias("n"),
+        F.min("doc_id").over(part).alias("first_id")).where("n > 1").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest doc_id that links lead to from each document."""
     profile = materialize(profiles(docs, size, percent), "shingle-profiles")
     key = ["set_a", "set_b", "n_shingles"]
     first = materialize(profile.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")), "shingle-sets")
     once = profile.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-    group = Window.partitionBy("part")
-    agreeing = once.select("doc_id", F.explode("parts").alias("part")).select(
-        "doc_id", F.count(F.lit(1)).over(group).alias("n"), F.min("doc_id").over(group).alias("first_id"),
-        F.bit_xor(F.xxhash64("doc_id")).over(group).alias("part")).where("n > 1")
-    # Near copies agree on many parts; parts with the same members are one group.
-    agreeing = materialize(agreeing.distinct(), "agreeing-parts")
+    agreeing = materialize(agreeing_parts(once), "agreeing-parts")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = profile.select(F.col("doc_id").alias("id"), "n_shingles", "ranges")
     near = agreeing.where(f"n <= {LARGE_GROUP}").join(known, F.col("doc_id") == F.col("id")).select(

@@ -56,18 +56,29 @@ def test_components_match_brute_force(spark, monkeypatch, size, percent, block):
     assert got == brute(docs, size, percent)
 
 
-def test_linked_sets_always_share_a_part():
+def test_linked_sets_always_meet_in_a_group_of_a_part(spark):
     rng = np.random.default_rng(1)
     classes = jaccard.SizeClasses(90)
-    for n in [10, 11, 19, 40, 333, 2000] * 20:
-        a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+    common = rng.integers(0, 2**63, 40).astype(np.uint64)
+    rows, linked = [], set()
+    for pair, n in enumerate([10, 11, 19, 40, 333, 2000] * 10):
+        a = np.unique(np.concatenate((common[:n // 5], rng.integers(0, 2**63, n - n // 5).astype(np.uint64))))
         keep = n - int(rng.integers(0, n // 10 + 1))
         b = a[np.sort(rng.permutation(n)[:keep])]
         room = int(keep / .9) - n
         b = np.unique(np.concatenate((b, rng.integers(0, 2**63, max(0, room)).astype(np.uint64))))
         both = len(np.intersect1d(a, b))
         if 100 * both >= 90 * (len(a) + len(b) - both) and both < max(len(a), len(b)):
-            assert len(np.intersect1d(jaccard.part_prints(a, classes), jaccard.part_prints(b, classes)))
+            linked.add(pair)
+        for side, found in enumerate((a, b)):
+            parts, spares = jaccard.part_prints(found, classes)
+            rows.append((2 * pair + side, parts.view(np.int64).tolist(), spares))
+    sets = spark.createDataFrame(rows, "doc_id long, parts array<long>, spares array<int>")
+    groups = {}
+    for r in jaccard.agreeing_parts(sets).collect():
+        groups.setdefault(r["part"], set()).add(r["doc_id"])
+    assert len(linked) > 20
+    assert linked <= {p for p in range(60) for g in groups.values() if {2 * p, 2 * p + 1} <= g}
 
 
 def test_counts_in_ranges_never_part_linked_sets_but_part_unrelated_ones():
