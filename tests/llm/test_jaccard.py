@@ -59,7 +59,7 @@ def test_components_match_brute_force(spark, monkeypatch, size, percent, block):
 def test_linked_sets_always_meet_in_a_group_of_a_part(spark):
     rng = np.random.default_rng(1)
     classes = jaccard.SizeClasses(90)
-    common = rng.integers(0, 2**63, 40).astype(np.uint64)
+    common = rng.integers(0, 2**63, 400).astype(np.uint64)
     rows, linked = [], set()
     for pair, n in enumerate([10, 11, 19, 40, 333, 2000] * 10):
         a = np.unique(np.concatenate((common[:n // 5], rng.integers(0, 2**63, n - n // 5).astype(np.uint64))))
