@@ -53,7 +53,7 @@ LARGE_GROUP = 20_000
 RANGES, MOST_RANGES = 256, 1 << 15
 #: How far two counts are apart at least, by the difference of their last four bits.
 APART = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>, ranges binary, spares array<int>"
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, ranges binary"
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -140,32 +140,42 @@ def _common_ranges(packed: list[bytes]) -> np.ndarray:
     return np.concatenate((halves & 15, halves >> 4), 1)
 
 
-def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its set's size, a 128-bit digest of the set and the fingerprints of its parts."""
+def profiles(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: its set's size, a 128-bit digest of the set and its shingles in each range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         for batch in batches:
             for rows in slices(batch, 1):
-                counts, a, b, prints, ranges, spares = [], [], [], [], [], []
+                counts, a, b, ranges = [], [], [], []
                 for found in shingle_sets(rows.column(1), size):
                     counts.append(len(found))
                     a.append(mix(found).sum(dtype=np.uint64))
                     b.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                    parts, spare = part_prints(found, classes)
-                    prints.append(parts)
-                    spares.append(spare)
                     ranges.append(range_counts(found))
-                ends = np.cumsum([0, *map(len, prints)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), pa.array(counts, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
-                    pa.array(np.array(b, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prints).view(np.int64))),
-                    pa.array(ranges, pa.binary()), pa.array(spares, pa.list_(pa.int32()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "parts", "ranges", "spares"])
+                    pa.array(np.array(b, np.uint64).view(np.int64)), pa.array(ranges, pa.binary())],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "ranges"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PROFILE)
 
 
+def set_parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, part, spare)``: the parts of each set, and how many of this size range it may leave out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = SizeClasses(percent)
+        for batch in batches:
+            for rows in slices(batch, 1):
+                found = [part_prints(one, classes) for one in shingle_sets(rows.column(1), size)]
+                parts = np.concatenate([parts for parts, _ in found])
+                spare = np.concatenate([np.array(spares, np.int32)[(parts & np.uint64(1)).astype(np.int64)]
+                                        for parts, spares in found])
+                ids = np.repeat(rows.column(0).to_numpy(), [len(parts) for parts, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(parts.view(np.int64)), pa.array(spare)], ["doc_id", "part", "spare"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, part long, spare int")
+
+
 def _may_link(sizes: np.ndarray, ranges: np.ndarray, size: int, one: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets can be as similar as ``percent`` to another, by their sizes and by their shingles in each range."""
     differ = APART[(ranges - one) & 15].sum(1, dtype=np.int64)
@@ -295,16 +305,15 @@ def _place(members: DataFrame, percent: int) -> DataFrame:
     return small.unionByName(large)
 
 
-def agreeing_parts(sets: DataFrame) -> DataFrame:
+def agreeing_parts(parts: DataFrame) -> DataFrame:
     """``(doc_id, part, n, first_id)``: groups of n sets that agree on a part; all linked sets meet in some group.
 
     Near copies agree on many parts; parts with the same members are one group.
     """
     part = Window.partitionBy("part")
     by_frequency = Window.partitionBy("doc_id", F.col("part").bitwiseAND(1)).orderBy(F.desc("n"), "part")
-    shared = sets.select("doc_id", "spares", F.explode("parts").alias("part")).withColumn(
-        "n", F.count(F.lit(1)).over(part)).where("n > 1")
-    rare = shared.withColumn("place", F.row_number().over(by_frequency)).where("place > spares[int(part & 1)]")
+    shared = parts.withColumn("n", F.count(F.lit(1)).over(part)).where("n > 1")
+    rare = shared.withColumn("place", F.row_number().over(by_frequency)).where("place > spare")
     return rare.select(
         "doc_id", F.bit_xor(F.xxhash64("doc_id")).over(part).alias("part"), F.count(F.lit(1)).over(part).alias("n"),
         F.min("doc_id").over(part).alias("first_id")).where("n > 1").distinct()
@@ -312,11 +321,12 @@ def agreeing_parts(sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest doc_id that links lead to from each document."""
-    profile = materialize(profiles(docs, size, percent), "shingle-profiles")
+    profile = materialize(profiles(docs, size), "shingle-profiles")
     key = ["set_a", "set_b", "n_shingles"]
     first = materialize(profile.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")), "shingle-sets")
-    once = profile.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
-    agreeing = materialize(agreeing_parts(once), "agreeing-parts")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    once = texts.join(first.select("first_id"), F.col("doc_id") == F.col("first_id"), "left_semi")
+    agreeing = materialize(agreeing_parts(set_parts(once, size, percent)), "agreeing-parts")
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = profile.select(F.col("doc_id").alias("id"), "n_shingles", "ranges")
     near = agreeing.where(f"n <= {LARGE_GROUP}").join(known, F.col("doc_id") == F.col("id")).select(
@@ -327,7 +337,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     family = connected_components(undirected_edges(_thin(_thin(stars)), "doc_id", "first_id"))
     members = family.toDF("id", "family")
     placed = materialize(_place(members.join(known, "id").select("id", "family", "n_shingles"), percent), "family-groups")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     links = texts.join(placed, F.col("doc_id") == F.col("id")).select("doc_id", "text", "family", "group") \
         .groupBy("group").applyInArrow(lambda t: _links_in_group(t, size, percent), "a long, b long")
     component = connected_components(undirected_edges(links, "a", "b"))

@@ -72,10 +72,10 @@ def test_linked_sets_always_meet_in_a_group_of_a_part(spark):
             linked.add(pair)
         for side, found in enumerate((a, b)):
             parts, spares = jaccard.part_prints(found, classes)
-            rows.append((2 * pair + side, parts.view(np.int64).tolist(), spares))
-    sets = spark.createDataFrame(rows, "doc_id long, parts array<long>, spares array<int>")
+            rows += [(2 * pair + side, part, spares[part & 1]) for part in parts.view(np.int64).tolist()]
+    parts = spark.createDataFrame(rows, "doc_id long, part long, spare int")
     groups = {}
-    for r in jaccard.agreeing_parts(sets).collect():
+    for r in jaccard.agreeing_parts(parts).collect():
         groups.setdefault(r["part"], set()).add(r["doc_id"])
     assert len(linked) > 20
     assert linked <= {p for p in range(60) for g in groups.values() if {2 * p, 2 * p + 1} <= g}
