@@ -7,8 +7,10 @@ host publishes.  Host priors are smoothed towards the host's domain and that
 towards the corpus, so a host with few pages borrows from its neighbours.  The
 language with the highest product of all evidence wins.
 
-The trigram table is fitted on a bounded sample of labelled rows
-(``sample_rows``) and has a fixed size; all counts cover all rows.
+The trigram table covers every language that labels a text anywhere in the
+table, however the rows are stored.  It is fitted on a bounded sample of texts
+of each language (``sample_rows``) and has a fixed size for each; all counts
+cover all rows.
 
 Defined results for odd rows: null or empty text leaves the decision to the
 other evidence; rows without a declared language, address or host use the
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.llm.hashes import slices
+from quaywatch.llm.samples import sample_texts
 from quaywatch.session import materialize
 from quaywatch.sources.tables import read_table
 
@@ -67,14 +70,30 @@ class TextModel:
         return shares / shares.sum(1, keepdims=True)
 
 
+def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, 1):
+            languages = part.column(0).dictionary_encode()
+            of = languages.indices.to_numpy()
+            numbers, rows = trigrams(part.column(1))
+            for i, language in enumerate(languages.dictionary):
+                # A language whose texts are too short for trigrams still gets a row.
+                counts = np.bincount(numbers[of[rows] == i], minlength=1 << TABLE_BITS)
+                found = np.union1d([0], np.flatnonzero(counts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language.as_py()] * len(found), pa.string()), pa.array(found), pa.array(counts[found])], ["lang", "number", "n"])
+
+
 def train(labelled: DataFrame, sample_rows: int = 4000) -> TextModel:
-    """Fit trigram frequencies on at most ``sample_rows`` rows of ``(text, lang)``."""
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL").take(sample_rows)
-    languages = sorted({r["lang"] for r in rows}) or ["und"]
+    """Fit trigram frequencies on about ``sample_rows`` texts of each language in ``(text, lang)``."""
+    counts = sample_texts(labelled, "lang", sample_rows).select("lang", "text").mapInArrow(
+        _trigram_counts, "lang string, number long, n long").groupBy("lang", "number").agg(F.sum("n").alias("n")).toArrow()
+    found = counts["lang"].to_numpy()
+    languages = sorted(set(found)) or ["und"]
     table = np.full((len(languages), 1 << TABLE_BITS), 0.1)
     for i, language in enumerate(languages):
-        numbers, _ = trigrams(pa.array([r["text"] for r in rows if r["lang"] == language], pa.string()))
-        table[i] += np.bincount(numbers, minlength=1 << TABLE_BITS)
+        rows = found == language
+        table[i, counts["number"].to_numpy()[rows]] += counts["n"].to_numpy()[rows]
     return TextModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from quaywatch.llm import language as lang
 
 SYLLABLES = {"aa": ["la", "ke", "mo", "ti"], "bb": ["schn", "urg", "eit", "ab"], "cc": ["que", "oir", "é", "eau"]}
@@ -35,6 +37,16 @@ def test_held_out_accuracy_and_weak_texts(spark):
     assert got[903]["language"] in SYLLABLES and all(0 < r["confidence"] <= 1 for r in got.values())
 
 
+def test_languages_of_a_sorted_table(spark):
+    rng = random.Random(8)
+    data = [(text(rng, "aa", 5), "aa") for _ in range(4200)] + [(text(rng, x), x) for x in ("bb", "cc") for _ in range(20)]
+    table = spark.createDataFrame(data, "text string, lang string").coalesce(1)
+    for model in (lang.train(table), lang.train(table, sample_rows=30)):
+        assert model.languages == ["aa", "bb", "cc"]
+        likely = model.likelihoods(pa.array([text(rng, x) for x in model.languages]))
+        assert likely.argmax(1).tolist() == [0, 1, 2]
+
+
 def test_pages(spark):
     html = '<!DOCTYPE html><HTML class=x lang="de-AT"><script>var a="<p>"</script><!-- no --><p>Guten <b>Tag</b></p>'
     pages = spark.createDataFrame([(1, "HTTPS://www.News.Example.at:80/x", html), (2, None, None), (3, "x", "")], "page_id long, url string, html string")
