@@ -349,9 +349,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with the columns they came with."""
+    """One document of each component, the one with the smallest doc_id, with the columns they came with.
+
+    A doc_id that is repeated stays once; rows without one are all kept.
+    """
     extra = near_duplicates(docs, size, percent).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(extra, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    kept = docs.join(extra, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return kept.withColumn("repeat_", repeat).where("repeat_ = 1 OR doc_id IS NULL").drop("repeat_")
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,11 @@ def test_family_links_equal_all_pairs(percent):
             assert linked.tolist() == expected
             found += len(expected)
     assert found
+
+
+def test_a_repeated_row_stays_once(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text + " end", "b"), (3, "other words", "c"), (3, "other words", "c"), (None, None, "d"), (None, None, "e")]
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted(r["source"] for r in kept.collect()) == ["a", "c", "d", "e"]
