@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,35 +28,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywatch.llm.hashes import slices
+from quaywatch.llm.words import ID_BYTES, WordIds, known_words
 from quaywatch.sources.tables import read_table
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, token_ids binary")
-ID_BYTES = 4
-KNOWN_WORDS = 400_000
-
-
-class WordIds(dict):
-    """Packed token ids by word: the tokenizer never joins words across blanks, so words repeat safely."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(word.decode())
-        return ids
-
-
-@lru_cache(maxsize=1)
-def known_words(tokenizer_json: str) -> WordIds:
-    """One set of known words per Python worker, kept from task to task."""
-    return WordIds(tokenizer_json)
+# Byte tables: ASCII blanks become a space; the second one also lowers A to Z.
+BLANKS = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+LOWER_BLANKS = BLANKS.lower()
 
 
 class LevelPacker:
@@ -95,6 +75,16 @@ class LevelPacker:
         return [p for level in sorted(self.open, reverse=True) for s in self.open[level] for p in s]
 
 
+def _words(text: str | None) -> list[str]:
+    """The words of a text, A to Z in lower case.
+
+    The tokenizer drops blanks and lowers all letters, but finds its control
+    strings first, so a text that may hold one keeps its case.
+    """
+    raw = (text or "").encode()
+    return raw.translate(BLANKS if b"<|" in raw else LOWER_BLANKS).decode().split(" ")
+
+
 def pack_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, size: int, end_id: int,
               first_sequence: int) -> Iterator[pa.RecordBatch]:
     """Pack the documents of one task; pieces carry their token ids as little-endian 32-bit values."""
@@ -117,11 +107,10 @@ def pack_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, size: int, e
             [pa.array(c, pa.int64()) for c in columns[:6]] + [pa.array(columns[6], pa.binary())],
             ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-            # Control strings of the tokenizer are matched before lower-casing, so such texts keep their case.
-            words = (raw if b"<|" in raw else raw.lower()).split()
+    for batch in (part for whole in batches for part in slices(whole, 1)):
+        texts = [_words(text) for text in batch.column(1).to_pylist()]
+        word_ids.learn(chain.from_iterable(texts))
+        for doc_id, words in zip(batch.column(0).to_pylist(), texts):
             ids = b"".join(map(word_ids.__getitem__, words)) + end
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, size):
