@@ -19,7 +19,7 @@ instead of piling them into the bucket of the null hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywatch.functions.casts import lenient_float
@@ -57,6 +57,30 @@ def co_partition(entries: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return bucketed(keyed_entries(entries, bucket_seconds), JOIN_KEY, buckets, "board_entries")
 
 
+CONTENT = tuple(c for c in SIDE_COLUMNS if c not in ("partition", "offset", "pos", "published"))
+
+
+def contenders(shuffled: DataFrame) -> DataFrame:
+    """Co-partitioned entries that can still give a row of the keyed table.
+
+    Of the fused rows of an arrival, the table keeps one with the latest
+    departure poll.  So where a join key has arrivals, departures polled before the
+    latest one never win, and of equal entries one is enough.  A station that many
+    pollers watch then joins each arrival with one departure instead of all.
+    The entries are already partitioned by the join key; nothing is shuffled.
+    """
+    key = Window.partitionBy(*JOIN_KEY)
+    departure = F.col("direction") == "departure"
+    # Equal text fields may still differ by which message they came from; any of them will do.
+    distinct = shuffled.groupBy(*JOIN_KEY, "direction", *[c for c in CONTENT if c not in JOIN_KEY]).agg(
+        F.min(F.struct("partition", "offset", "pos", "published")).alias("_of"))
+    return (distinct.withColumn("_arrivals", F.count_if(~departure).over(key))
+            .withColumn("_latest", F.max(F.when(departure, F.col("poll_time"))).over(key))
+            .where(~departure | (F.col("_arrivals") == 0) | (F.col("poll_time") == F.col("_latest")))
+            .select(*[F.col(f"_of.{c}").alias(c) if c not in CONTENT else F.col(c) for c in SIDE_COLUMNS],
+                    "direction", "minute", "salt"))
+
+
 def join_sides(shuffled: DataFrame) -> DataFrame:
     """Full outer join of the arrival (``a_*``) and departure (``d_*``) rows of co-partitioned entries."""
     a = _side(shuffled, "arrival", "a_")
@@ -89,14 +113,14 @@ def side_kind(a_present: Column, d_present: Column) -> Column:
             .otherwise(F.lit("departure_only")))
 
 
-def merge_sides(joined: DataFrame, clock: Column | None = None) -> DataFrame:
+def merge_sides(joined: DataFrame, clock: Column | None = None, more: dict[str, Column] | None = None) -> DataFrame:
     """Fused liveboard rows from a minute join: the 21 table columns plus both poll times.
 
     Shared columns take the arrival's value, else the departure's, column by
     column.  ``clock`` stamps ``loaded_at`` (processing time by default);
     ``loaded_at_df`` is the arrival side's read time, else the departure
     side's, when the sides carry one (``a_read_at``/``d_read_at``), else the
-    same clock.
+    same clock.  ``more`` adds columns computed from the joined row.
     """
     now = clock if clock is not None else F.current_timestamp()
 
@@ -132,4 +156,5 @@ def merge_sides(joined: DataFrame, clock: Column | None = None) -> DataFrame:
         read_at.alias("loaded_at_df"),
         F.col("a_poll_time").alias("polled_at_arr"),
         F.col("d_poll_time").alias("polled_at_dep"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     )

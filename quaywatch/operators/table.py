@@ -18,11 +18,14 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quaywatch.functions.schemas import FIXED_COLUMNS, TABLE_COLUMNS, TABLE_KEY
+from quaywatch.functions.schemas import FIXED_COLUMNS, TABLE_COLUMNS, TABLE_KEY, TABLE_SCHEMA
 from quaywatch.functions.time import utc_date
+from quaywatch.session import materialize
+from quaywatch.sources.tables import read_or_empty
 
 REJECT_REASONS = (("timestamp", "null_timestamp"), ("id", "null_id"), ("vehicle", "null_vehicle"))
 
@@ -114,16 +117,56 @@ def write_table(table: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the days present in
     ``table``, so rerunning a load over the same input gives the same files'
-    content, and days not in the input stay as they are.
+    content, and days not in the input stay as they are.  Rebalancing brings a
+    day together in files of a fit size and splits a day that is too large for
+    one task, however many of its rows one station has.
     """
     (table.withColumn("poll_date", poll_date())
-     .repartition("poll_date", "id")
+     .hint("rebalance", "poll_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("poll_date")
      .parquet(path))
 
 
-def read_stored_table(spark, path: str) -> DataFrame:
-    """A table written by :func:`write_table` (``poll_date`` kept for partition pruning)."""
-    return spark.read.parquet(path)
+class KeyedTable:
+    """The stored liveboard table in a folder: one row per key, partitioned by UTC poll date.
+
+    ``folder/table`` holds the 21 table columns, ``folder/applied`` the ids of
+    the batches written so far.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.path = f"{folder.rstrip('/')}/table"
+        self.applied_path = f"{folder.rstrip('/')}/applied"
+
+    def read(self) -> DataFrame:
+        """All stored rows, with ``poll_date`` for pruning; no rows before the first write."""
+        schema = T.StructType([*TABLE_SCHEMA.fields, T.StructField("poll_date", T.DateType())])
+        return read_or_empty(self.spark, self.path, schema)
+
+    def applied(self, batch_id: int) -> bool:
+        schema = T.StructType([T.StructField("batch_id", T.LongType())])
+        return bool(read_or_empty(self.spark, self.applied_path, schema).where(F.col("batch_id") == batch_id).head(1))
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store ``rows`` (one per key); each replaces the stored row of its key.
+
+        Only the days that ``rows`` touches are read and written again.  A
+        batch that was applied before changes nothing; one that failed halfway is
+        applied again with the same result.
+        """
+        if batch_id is not None and self.applied(batch_id):
+            return
+        new = materialize(rows.select(*TABLE_COLUMNS).withColumn("poll_date", poll_date()), "upsert")
+        days = [r[0] for r in new.select("poll_date").distinct().collect()]
+        if days:
+            same_day = self.read().where(F.col("poll_date").isin(days))
+            kept = same_day.join(new.select(*TABLE_KEY), list(TABLE_KEY), "left_anti")
+            # The days are overwritten while they are read, so the merged rows are written elsewhere first.
+            merged = materialize(kept.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)), "upsert-days")
+            write_table(merged, self.path)
+        if batch_id is not None:
+            record = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+            record.coalesce(1).write.mode("append").parquet(self.applied_path)

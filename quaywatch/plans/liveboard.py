@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.schemas import TABLE_COLUMNS, TABLE_KEY
+from quaywatch.functions.time import utc_date
 from quaywatch.operators import boards, table
-from quaywatch.operators.align import co_partition, join_sides, merge_sides, minute_join, side_kind, table_key_present
+from quaywatch.operators.align import co_partition, contenders, join_sides, merge_sides, minute_join, side_kind, table_key_present
 from quaywatch.session import run_folder
 from quaywatch.sources.tables import read_landing, read_log
 
@@ -63,22 +64,26 @@ def board_fusion(spark: SparkSession, folder: str) -> DataFrame:
 def load_liveboard(spark: SparkSession, folder: str, out: str, clock=None) -> dict[str, str]:
     """The load job: message log to the stored table, its rejects and the quarantine.
 
-    Writes ``out/table`` (one row per key, partitioned by UTC poll date; a
-    rerun over the same log overwrites exactly the same days),
-    ``out/rejects`` beside it and ``out/quarantine`` (messages that are not
-    board documents).  The log is parsed once: the keyed entries are written
-    bucketed on the join key, and the table and the rejects are two filtered
-    reads of them (an entry missing a key part never matches, so its rejects
-    need no join).
+    Writes ``out/table`` (one row per key, partitioned by UTC poll date),
+    ``out/rejects`` (rows with a null key part) and ``out/quarantine`` (messages
+    that are not board documents), both partitioned by UTC publish date.  A rerun
+    over the same log overwrites exactly the same days; what other days' loads
+    left stays.  The log is parsed once: the keyed entries are written bucketed
+    on the join key, and the table and the rejects are two filtered reads of them
+    (an entry missing a key part never matches, so its rejects need no join).
     """
     log = read_log(spark, folder)
     shuffled = co_partition(boards.board_entries(log))
-    stored = table.liveboard_rows(merge_sides(join_sides(shuffled.where(table_key_present())), clock))
-    rejected = table.rejects(merge_sides(join_sides(shuffled.where(~table_key_present())), clock))
+    stored = table.liveboard_rows(merge_sides(join_sides(contenders(shuffled.where(table_key_present()))), clock))
+    sides = join_sides(shuffled.where(~table_key_present()))
+    published = F.coalesce("a_published", "d_published")
+    rejected = table.rejects(merge_sides(sides, clock, {"publish_date": utc_date(published)}))
+    corrupt = boards.corrupt_records(log).withColumn("publish_date", utc_date("published"))
     paths = {name: f"{out.rstrip('/')}/{name}" for name in ("table", "rejects", "quarantine")}
     table.write_table(stored, paths["table"])
-    rejected.write.mode("overwrite").parquet(paths["rejects"])
-    boards.corrupt_records(log).write.mode("overwrite").parquet(paths["quarantine"])
+    for rows, name in ((rejected, "rejects"), (corrupt, "quarantine")):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("publish_date").parquet(paths[name]))
     return paths
 
 

@@ -8,15 +8,14 @@ from the ``quaywatch.api.base_url`` setting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaywatch.operators import ingest
 from quaywatch.session import run_folder
-from quaywatch.sources.connectors import publish
+from quaywatch.sources.connectors import StoreSettings, publish, read_store, store_writer
 from quaywatch.sources.http import fetch, http_transport
-from quaywatch.sources.tables import read_log, read_table
+from quaywatch.sources.tables import read_table, table_path
 from quaywatch.streaming import fusion
-from quaywatch.streaming.replay import StagedLog, files_per_batch
+from quaywatch.streaming.replay import read_log_stream
 
 BASE_URL_CONF = "quaywatch.api.base_url"
 # Without a configured API the requests go to a local closed port and fail fast.
@@ -40,22 +39,20 @@ def fetch_boards(spark: SparkSession, folder: str, base_url: str | None = None)
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the good fetched boards of complete pairs, keyed by direction, to the liveboard topic."""
-    chosen = ingest.publishable(read_table(spark, folder, "poll_responses"))
-    messages = chosen.select("request_id", "run_at", "station_id",
-                             F.col("direction").cast("binary").alias("key"),
-                             F.col("body").cast("binary").alias("value"))
     topic = run_folder(spark, "topic-liveboard")
-    publish(messages, folder=topic)
+    chosen = ingest.publishable(read_table(spark, folder, "poll_responses"))
+    publish(ingest.log_messages(chosen), folder=topic)
     return spark.read.parquet(topic)
 
 
-def store_to_wide_column_table(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """Stream fused rows into the table keyed by (timestamp, id, vehicle) and read the table back."""
+def store_to_wide_column_table(spark: SparkSession, folder: str, settings: StoreSettings | None = None) -> DataFrame:
+    """Stream the log's fused rows into the store table keyed by (timestamp, id, vehicle) and read it back.
+
+    ``settings`` name the wide-column store; without them the table is a folder.
+    """
     base = run_folder(spark, "store")
-    run = fusion.StreamRun(f"{base}/source", f"{base}/table", f"{base}/checkpoint")
-    staged = StagedLog(spark, run.source)
-    per = files_per_batch(spark)
-    staged.append(read_log(spark, folder), slices, per)
-    staged.append_flush(fusion.FLUSH_AFTER_S)
-    fusion.run_to_end(fusion.start_fusion(spark, run.source, run.landing, run.checkpoint, files_per_batch=per), run)
-    return fusion.keyed_table(spark, run)
+    sink = fusion.LiveboardSink(spark, base, settings and store_writer(settings))
+    fusion.drain_fusion(read_log_stream(spark, table_path(folder, "board_messages")), sink, f"{base}/checkpoint")
+    if settings:
+        return read_store(spark, settings)
+    return sink.table_with(fusion.waiting_rows(spark, f"{base}/checkpoint"))

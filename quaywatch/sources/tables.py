@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quaywatch.functions.schemas import TABLE_SCHEMAS
 
@@ -32,3 +34,13 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only liveboard landing."""
     return read_table(spark, folder, "liveboard_rows")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder that a job writes as it goes on; no rows before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

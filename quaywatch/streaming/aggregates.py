@@ -1,13 +1,13 @@
 """Streaming monitors over the log: windows, sessions, deduplication and live train status.
 
-Each monitor is a Structured Streaming query over the replayed log (publish
-order) with a watermark on event time, run until the log is drained and the
-state flushed, writing its output through a checkpointed sink.  The offline
-replay helpers live in :mod:`quaywatch.streaming.replay`.
+Each monitor is a Structured Streaming query over the message log with a
+watermark on event time.  The queries run it until the log is drained and its
+last windows are closed, and return all that it wrote.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Iterator
 
 import pandas as pd
@@ -15,40 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quaywatch.functions.casts import MAX_EPOCH_SECONDS
 from quaywatch.operators.boards import board_entries, board_headers, header_directions
 from quaywatch.session import run_folder
-from quaywatch.sources.tables import read_log
-from quaywatch.streaming.replay import StagedLog, files_per_batch, read_staged, without_flush
+from quaywatch.sources.tables import table_path
+from quaywatch.streaming.progress import TIME, run_to_end
+from quaywatch.streaming.replay import CLOSING_STATION, closing_boards, read_log_stream, without_closing
 
 LATENESS = "1 minute"
 
 
-def _run(spark: SparkSession, folder: str, build, output_mode: str, name: str, slices: int,
-         flush_after_s: int, upsert: bool = False) -> tuple[str, str]:
-    """Stage the log, run ``build(stream)`` to the end, and return (output folder, checkpoint)."""
+def _run(spark: SparkSession, folder: str, build, output_mode: str, name: str, close_after_s: int) -> DataFrame:
+    """Run ``build(stream)`` over the log to its end; returns all that it wrote, with ``batch_id``.
+
+    ``close_after_s`` seconds after the newest board the closing boards are polled; 0 leaves windows open.
+    """
     base = run_folder(spark, name)
-    staged = StagedLog(spark, f"{base}/source")
-    per = files_per_batch(spark)
-    staged.append(read_log(spark, folder), slices, per)
-    if flush_after_s:
-        staged.append_flush(flush_after_s)
-    out, checkpoint = f"{base}/output", f"{base}/checkpoint"
-    result = build(read_staged(spark, staged.folder, per))
+    out, checkpoint, closing = f"{base}/output", f"{base}/checkpoint", f"{base}/closing"
+    closing_boards(spark, 0).limit(0).write.parquet(closing)
+    stream = read_log_stream(spark, table_path(folder, "board_messages")).unionByName(read_log_stream(spark, closing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    q = (result.writeStream.outputMode(output_mode)
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(write)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return out, checkpoint
+    query = build(stream).writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    reports = run_to_end(spark, query)
+    newest = max((r["newest_event"] for r in reports if r["newest_event"]), default=None)
+    if close_after_s and newest:
+        second = int(dt.datetime.strptime(newest, TIME).replace(tzinfo=dt.timezone.utc).timestamp())
+        closing_boards(spark, min(second + close_after_s, MAX_EPOCH_SECONDS)).write.mode("append").parquet(closing)
+        run_to_end(spark, query)
+    return spark.read.parquet(out)
 
 
-def stream_window_delay(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_window_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute tumbling windows of shown delays per station and direction, on poll time."""
     def build(stream):
         e = board_entries(stream).where(F.col("station_id").isNotNull()).withWatermark("poll_time", LATENESS)
@@ -57,11 +57,11 @@ def stream_window_delay(spark: SparkSession, folder: str, slices: int = 4) -> Da
                      F.avg("delay").alias("avg_delay"))
                 .select("station_id", "direction", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "entries", "delayed", "avg_delay"))
-    out, _ = _run(spark, folder, build, "append", "window-delay", slices, 3600)
-    return without_flush(spark.read.parquet(out), "station_id").drop("batch_id")
+    out = _run(spark, folder, build, "append", "window-delay", 3600)
+    return without_closing(out, "station_id").drop("batch_id")
 
 
-def stream_sliding_activity(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_sliding_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Board messages per station in 15-minute windows sliding every 5 minutes."""
     def build(stream):
         h = board_headers(stream).where(F.col("station_id").isNotNull()).withWatermark("poll_time", LATENESS)
@@ -69,11 +69,11 @@ def stream_sliding_activity(spark: SparkSession, folder: str, slices: int = 4) -
                 .agg(F.count(F.lit(1)).alias("messages"))
                 .select("station_id", F.col("w.start").alias("window_start"),
                         F.col("w.end").alias("window_end"), "messages"))
-    out, _ = _run(spark, folder, build, "append", "sliding-activity", slices, 3600)
-    return without_flush(spark.read.parquet(out), "station_id").drop("batch_id")
+    out = _run(spark, folder, build, "append", "sliding-activity", 3600)
+    return without_closing(out, "station_id").drop("batch_id")
 
 
-def stream_poll_health(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_poll_health(spark: SparkSession, folder: str) -> DataFrame:
     """Boards received per station, direction and poll minute, emitted as each minute closes."""
     def build(stream):
         h = (header_directions(board_headers(stream)).where(F.col("station_id").isNotNull())
@@ -81,8 +81,8 @@ def stream_poll_health(spark: SparkSession, folder: str, slices: int = 4) -> Dat
         return (h.groupBy("station_id", "direction", F.window("poll_time", "1 minute").alias("w"))
                 .agg(F.count(F.lit(1)).alias("boards"))
                 .select("station_id", "direction", F.col("w.start").alias("minute"), "boards"))
-    out, _ = _run(spark, folder, build, "append", "poll-health", slices, 3600)
-    return without_flush(spark.read.parquet(out), "station_id").drop("batch_id")
+    out = _run(spark, folder, build, "append", "poll-health", 3600)
+    return without_closing(out, "station_id").drop("batch_id")
 
 
 # A vehicle's sightings belong to one spell while consecutive poll times are at
@@ -92,7 +92,7 @@ SESSION_GAP = "600000001 microseconds"
 SESSION_TAIL_S = 600
 
 
-def stream_vehicle_sessions(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Spells in which a vehicle is continuously seen, closed after ten minutes without sightings."""
     def build(stream):
         e = (board_entries(stream).where(F.col("vehicle").isNotNull() & F.col("poll_time").isNotNull())
@@ -104,11 +104,11 @@ def stream_vehicle_sessions(spark: SparkSession, folder: str, slices: int = 4) -
                 .select("vehicle", F.col("s.start").alias("session_start"),
                         (F.col("_last") + F.expr(f"INTERVAL {SESSION_TAIL_S} SECONDS")).alias("session_end"),
                         "sightings", F.size("_st").cast("bigint").alias("stations")))
-    out, _ = _run(spark, folder, build, "append", "vehicle-sessions", slices, 3600)
-    return (spark.read.parquet(out).where(F.col("vehicle") != F.lit("\u0000flush")).drop("batch_id"))
+    out = _run(spark, folder, build, "append", "vehicle-sessions", 3600)
+    return out.where(F.col("vehicle") != CLOSING_STATION).drop("batch_id")
 
 
-def stream_train_status(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_train_status(spark: SparkSession, folder: str) -> DataFrame:
     """Latest sighting per vehicle kept in streaming state; each batch's updates upserted by vehicle."""
     def build(stream):
         e = (board_entries(stream).where(F.col("vehicle").isNotNull() & F.col("poll_time").isNotNull())
@@ -120,8 +120,7 @@ def stream_train_status(spark: SparkSession, folder: str, slices: int = 4) -> Da
         return (e.groupBy("vehicle").agg(latest.alias("s"))
                 .select("vehicle", "s.poll_time", "s.station_id", "s.direction", "s.sched_time", "s.delay",
                         "s.platform"))
-    out, _ = _run(spark, folder, build, "update", "train-status", slices, 0)
-    updates = spark.read.parquet(out)
+    updates = _run(spark, folder, build, "update", "train-status", 0)
     newest = updates.groupBy("vehicle").agg(F.max("batch_id").alias("batch_id"))
     return updates.join(newest, ["vehicle", "batch_id"], "left_semi").drop("batch_id")
 
@@ -151,7 +150,7 @@ def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         yield out
 
 
-def stream_dedup_messages(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a stream with repeated publications (same key and value within 10 minutes) removed.
 
     State per distinct (key, value digest) holds the last publish time and
@@ -163,6 +162,54 @@ def stream_dedup_messages(spark: SparkSession, folder: str, slices: int = 4) ->
              .withColumn("_null_value", F.col("value").isNull()))
         return m.groupBy("key", "_digest", "_null_value").applyInPandasWithState(
             _dedup_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out, _ = _run(spark, folder, build, "append", "dedup", slices, 0)
-    return spark.read.parquet(out).drop("batch_id")
+    out = _run(spark, folder, build, "append", "dedup", 0)
+    return out.drop("batch_id")
+
+
+
+OUTAGE_OUT = "station_id string, direction string, last_seen timestamp, alert_at timestamp"
+
+
+def _outage_group(silent_minutes: int):
+    """Alerts of one board, each decided once: when the clock passes the last of the minutes after it."""
+    span = silent_minutes + 1
 
+    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentWatermarkMs()
+
+        def due(minute: int) -> bool:
+            return (minute + span) * 60_000 < now
+
+        seen = set(state.get[0]) if state.exists else set()
+        if not state.hasTimedOut:
+            # A board whose outage would be decided already came too late to count.
+            seen |= {int(m) for pdf in batches for m in pdf["minute"].unique() if not due(m)}
+        alerts = [m for m in sorted(seen) if due(m) and not any(m + i in seen for i in range(1, span))]
+        waiting = sorted(m for m in seen if not due(m))
+        if waiting:
+            state.update((waiting,))
+            state.setTimeoutTimestamp(min((waiting[0] + span) * 60_000, MAX_EPOCH_SECONDS * 1000))
+        elif state.exists:
+            state.remove()
+        if alerts:
+            yield pd.DataFrame({"station_id": key[0], "direction": key[1], "last_seen": pd.to_datetime(alerts, unit="m", utc=True),
+                                "alert_at": pd.to_datetime([m + span for m in alerts], unit="m", utc=True)})
+    return decide
+
+
+def station_outage_alerts(spark: SparkSession, folder: str, silent_minutes: int = 3) -> DataFrame:
+    """One alert for each time a station's board stayed away for ``silent_minutes`` whole minutes.
+
+    The clock is the publish time of the log less one minute for late boards; an
+    alert is written as soon as it passes ``alert_at``, whether or not the board comes back.
+    """
+    def build(stream):
+        published = stream.withWatermark("timestamp", LATENESS)
+        boards = header_directions(board_headers(published)).where(
+            F.col("station_id").isNotNull() & F.col("poll_time").isNotNull())
+        return (boards.select("station_id", "direction", "published", F.floor(F.unix_seconds("poll_time") / 60).alias("minute"))
+                .groupBy("station_id", "direction")
+                .applyInPandasWithState(_outage_group(silent_minutes), OUTAGE_OUT, "minutes array<long>", "append",
+                                        GroupStateTimeout.EventTimeTimeout))
+    # The closing boards move the clock just past the newest publish time.
+    return without_closing(_run(spark, folder, build, "append", "outage-alerts", 61), "station_id").drop("batch_id")

@@ -1,37 +1,48 @@
-"""The continuous liveboard job: log stream -> fused rows -> keyed landing.
+"""The continuous liveboard job: log stream -> fused rows -> keyed store.
 
 Each side's poll time carries a one-minute watermark.  Matching needs equal
 station, vehicle and platform, the same UTC poll minute, and poll times
 within one minute of each other; the band bounds the join state, which Spark
 evicts once both watermarks pass it, emitting unmatched rows null-padded.
 
-The sink appends each micro-batch to its own ``batch_id=N`` folder with
-overwrite semantics, so a batch re-run after a failure replaces its own
-output instead of duplicating it.  The keyed table is the landing resolved
-per key by content (:func:`quaywatch.operators.table.resolve_keys`), so the
-later write of a key replaces an earlier one and batch and stream agree.
+:func:`start_fusion` takes any stream of log records and any batch writer.
+:class:`LiveboardSink` is the writer of the stored table: it journals a
+micro-batch, finds the best row of each key that the batch touches among all
+journalled rows, and hands those rows, with exactly the table columns and full
+keys, to the store.  So a later write of a key may replace an earlier one, and
+stream and batch agree.
+
+Rows that still wait for their other side when a log ends are read from the
+join state of the checkpoint, which stays as it is: the job can go on from it.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quaywatch.functions.schemas import LANDING_COLUMNS, TABLE_COLUMNS
+from quaywatch.functions.schemas import LANDING_COLUMNS, LANDING_SCHEMA, TABLE_COLUMNS, TABLE_KEY
 from quaywatch.operators.align import keyed_entries, merge_sides
 from quaywatch.operators.boards import board_entries
-from quaywatch.operators.table import resolve_keys, storable
+from quaywatch.operators.table import KeyedTable, rejects, resolve_keys, storable
 from quaywatch.session import run_folder
-from quaywatch.sources.tables import read_log
-from quaywatch.streaming.replay import StagedLog, files_per_batch, read_staged, without_flush
+from quaywatch.sources.connectors import publish
+from quaywatch.sources.tables import read_log, read_or_empty, table_path
+from quaywatch.streaming.progress import REPORT, run_to_end
+from quaywatch.streaming.replay import read_log_stream
 
 LATENESS = "1 minute"
 BAND_SECONDS = 60
-FLUSH_AFTER_S = 600
+HOUR_SECONDS = 3600
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+JOURNAL_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField("poll_hour", T.LongType())])
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def _side(entries: DataFrame, direction: str, prefix: str, lateness: str) -> DataFrame:
@@ -60,148 +71,170 @@ def stream_fusion(messages: DataFrame, lateness: str = LATENESS, band_s: int = B
     return merge_sides(a.join(d, cond, "full"), clock)
 
 
-def landing_writer(path: str, sink_format: str = "parquet", options: dict | None = None):
-    """A ``foreachBatch`` function appending each batch to the landing, idempotently per batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LANDING_COLUMNS[:-1])
-        if sink_format == "parquet":
-            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        else:
-            (rows.withColumn("batch_id", F.lit(batch_id)).write.format(sink_format)
-             .options(**(options or {})).mode("append").save())
-    return write
-
-
-@dataclass
-class StreamRun:
-    """Folders and progress of one streaming run."""
-    source: str
-    landing: str
-    checkpoint: str
-    progress: list = field(default_factory=list)
-
-
-def start_fusion(spark: SparkSession, source: str, landing: str, checkpoint: str,
-                 files_per_batch: int = 1, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start the fusion query over a staged log folder; the checkpoint folder must stay the same across restarts."""
-    fused = stream_fusion(read_staged(spark, source, files_per_batch))
-    writer = (fused.writeStream
-              .option("checkpointLocation", checkpoint)
-              .outputMode("append")
-              .foreachBatch(landing_writer(landing)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def run_to_end(query: StreamingQuery, run: StreamRun) -> None:
-    query.awaitTermination()
-    run.progress.extend(p for p in query.recentProgress)
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def replay(spark: SparkSession, log: DataFrame, slices: int = 4, restart_after: int | None = None,
-           flush_after_s: int = FLUSH_AFTER_S) -> StreamRun:
-    """Replay ``log`` through the fusion stream until drained and flushed.
-
-    The log is cut into ``slices`` publish-time slices, one micro-batch each.
-    With ``restart_after``, the first ``restart_after`` slices are processed,
-    the query ends, the remaining slices arrive, and the query restarts from
-    the same checkpoint.
+class LiveboardSink:
+    """Batch writer that keeps the stored table right whatever order rows of a key come in.
+
+    ``folder/journal`` holds every fused row by poll hour and batch; a batch
+    written again replaces itself.  ``store(rows, batch_id)`` gets the rows
+    to write, by default into a :class:`KeyedTable` in ``folder``.
     """
-    base = run_folder(spark, "liveboard-stream")
-    run = StreamRun(f"{base}/source", f"{base}/landing", f"{base}/checkpoint")
-    staged = StagedLog(spark, run.source)
-    per = files_per_batch(spark)
 
-    def start():
-        return start_fusion(spark, run.source, run.landing, run.checkpoint, files_per_batch=per)
+    def __init__(self, spark: SparkSession, folder: str, store: BatchWriter | None = None):
+        self.spark = spark
+        self.journal = f"{folder.rstrip('/')}/journal"
+        self.table = KeyedTable(spark, folder)
+        self.store = store or self.table.upsert
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        hour = F.floor(F.unix_seconds("timestamp") / HOUR_SECONDS)
+        (batch.select(*LANDING_COLUMNS[:-1], hour.alias("poll_hour"), F.lit(batch_id).alias("batch_id"))
+         .observe(seen, F.collect_set("poll_hour").alias("hours"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("poll_hour", "batch_id").parquet(self.journal))
+        hours = seen.get["hours"]
+        if hours:
+            rows = self._journalled(hours)
+            self.store(self.winners(rows.where(F.col("batch_id") == batch_id), rows), batch_id)
+
+    def _journalled(self, hours: list[int]) -> DataFrame:
+        folders = [f"{self.journal}/poll_hour={h}" for h in hours]
+        reader = self.spark.read.schema(JOURNAL_SCHEMA).option("basePath", self.journal)
+        return storable(reader.parquet(*folders)).drop("poll_hour")
+
+    @staticmethod
+    def winners(touched: DataFrame, rows: DataFrame) -> DataFrame:
+        """The best of ``rows`` for each key of ``touched``, as table rows."""
+        keys = touched.select(*TABLE_KEY).distinct()
+        return resolve_keys(rows.drop("batch_id").join(keys, list(TABLE_KEY), "left_semi")).select(*TABLE_COLUMNS)
+
+    def journalled(self) -> DataFrame:
+        """Every fused row written so far, with its batch."""
+        return read_or_empty(self.spark, self.journal, JOURNAL_SCHEMA).drop("poll_hour")
+
+    def rejected(self) -> DataFrame:
+        """Fused rows kept apart because a key part is null."""
+        return rejects(self.journalled())
+
+    def table_with(self, waiting: DataFrame) -> DataFrame:
+        """The stored table as it would be with ``waiting`` fused rows added; nothing is written."""
+        waiting = storable(waiting).select(*LANDING_COLUMNS[:-1])
+        best = self.winners(waiting, storable(self.journalled()).select(waiting.columns).unionByName(waiting))
+        kept = self.table.read().select(*TABLE_COLUMNS).join(best.select(*TABLE_KEY), list(TABLE_KEY), "left_anti")
+        return kept.unionByName(best)
 
-    if restart_after is None:
-        staged.append(log, slices, per)
-    else:
-        cut = _publish_cut(log, restart_after, slices)
-        staged.append(log.where(F.col("timestamp") < cut), restart_after, per)
-        run_to_end(start(), run)
-        staged.append(log.where(F.col("timestamp") >= cut), max(slices - restart_after, 1), per)
-    staged.append_flush(flush_after_s)
-    run_to_end(start(), run)
-    return run
 
+def fusion_writer(messages: DataFrame, write: BatchWriter, checkpoint: str) -> DataStreamWriter:
+    """The fusion of a message stream, written by ``write``; the same ``checkpoint`` continues where it stopped."""
+    return (stream_fusion(messages).writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint).foreachBatch(write))
 
-def _publish_cut(log: DataFrame, part: int, slices: int):
-    """Publish time splitting the log at fraction ``part / slices`` (approximate quantile)."""
-    secs = log.select(F.unix_micros("timestamp").alias("t")).approxQuantile("t", [part / slices], 0.001)[0]
-    return F.timestamp_micros(F.lit(int(secs)))
 
+def _with_rocksdb(spark: SparkSession, start: Callable):
+    """Start a query whose join state lives in RocksDB, outside the executors' heap."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        return start()
+    finally:
+        spark.conf.set(PROVIDER, before)
 
-def landed_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Every row the stream wrote (helper flush rows removed), with its sink batch id."""
-    return without_flush(spark.read.parquet(run.landing), "id")
 
+def start_fusion(messages: DataFrame, write: BatchWriter, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
+    """Run the continuous job: one micro-batch ``every`` so often until it is stopped."""
+    writer = fusion_writer(messages, write, checkpoint).trigger(processingTime=every)
+    return _with_rocksdb(messages.sparkSession, writer.start)
 
-def keyed_table(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The keyed liveboard table a run leaves: one row per key, later writes replacing earlier ones."""
-    return resolve_keys(storable(landed_rows(spark, run))).select(*TABLE_COLUMNS)
 
+def drain_fusion(messages: DataFrame, write: BatchWriter, checkpoint: str) -> list[dict]:
+    """Fuse all messages there are now, then stop; returns a report for each micro-batch."""
+    spark = messages.sparkSession
+    return _with_rocksdb(spark, lambda: run_to_end(spark, fusion_writer(messages, write, checkpoint)))
 
-def liveboard_stream(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """The continuous job over the whole log, read in publish order; the final keyed table."""
-    return keyed_table(spark, replay(spark, read_log(spark, folder), slices))
 
+def join_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Board rows in the join state: ``side``, ``matched`` and the row's columns (``a_*`` or ``d_*``)."""
+    def side(store: str, name: str) -> DataFrame:
+        rows = (spark.read.format("statestore").option("storeName", f"{store}-keyWithIndexToValue").load(checkpoint)
+                .select("value.*"))
+        return rows.withColumn("side", F.lit(name))
+    return side("left", "arrival").unionByName(side("right", "departure"), allowMissingColumns=True)
 
-def liveboard_replay(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """Finite replay of the archived log: drains, flushes the join tail, keeps its checkpoint."""
-    return keyed_table(spark, replay(spark, read_log(spark, folder), slices))
 
+def waiting_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Fused rows of boards that wait for their other side, as they will leave the state if it never comes."""
+    return merge_sides(join_state(spark, checkpoint).where(~F.col("matched")))
 
-def liveboard_stream_restart(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """The continuous job stopped after half of the log and restarted from its checkpoint."""
-    run = replay(spark, read_log(spark, folder), slices, restart_after=max(slices // 2, 1))
-    return keyed_table(spark, run)
 
+def fuse_log(spark: SparkSession, folder: str, base: str) -> tuple[LiveboardSink, list[dict]]:
+    """The continuous job over the log table, with its folders under ``base``."""
+    sink = LiveboardSink(spark, f"{base}/store")
+    return sink, drain_fusion(read_log_stream(spark, table_path(folder, "board_messages")), sink, f"{base}/checkpoint")
 
-def progress_dict(p) -> dict:
-    """A micro-batch progress report as a plain dict."""
-    if isinstance(p, dict):
-        return p
-    return json.loads(p.json)
+
+def liveboard_stream(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The table after the log went through the continuous job and nothing waits any more.
+
+    ``base`` holds the stored table and the checkpoint; giving it again goes on
+    from there with the messages that have come since.
+    """
+    base = base or run_folder(spark, "liveboard-stream")
+    sink, _ = fuse_log(spark, folder, base)
+    return sink.table_with(waiting_rows(spark, f"{base}/checkpoint"))
+
+
+def liveboard_replay(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Finite replay of the archived log, rows near its end included; the checkpoint under ``base`` can be resumed."""
+    return liveboard_stream(spark, folder, base or run_folder(spark, "liveboard-replay"))
+
+
+def liveboard_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The job stopped after the first half of the log and started again from its checkpoint for the rest.
+
+    Both halves, cut by publish time, are published to a topic folder, the second one while the job is down.
+    """
+    base = run_folder(spark, "liveboard-restart")
+    log = read_log(spark, folder)
+    middle = log.select(F.timestamp_micros(F.expr("percentile_approx(unix_micros(timestamp), 0.5)"))).first()[0]
+    sink = LiveboardSink(spark, f"{base}/store")
+    for half in (log.where(F.col("timestamp") < F.lit(middle)), log.where(F.col("timestamp") >= F.lit(middle))):
+        publish(half, folder=f"{base}/topic")
+        drain_fusion(read_log_stream(spark, f"{base}/topic"), sink, f"{base}/checkpoint")
+    return sink.table_with(waiting_rows(spark, f"{base}/checkpoint"))
 
 
-def _batch_metrics(spark: SparkSession, run: StreamRun) -> DataFrame:
-    rows = []
-    for p in map(progress_dict, run.progress):
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        state = sum(int(op.get("numRowsTotal", 0)) for op in p.get("stateOperators", []))
-        wm = p.get("eventTime", {}).get("watermark")
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped, state, wm))
-    df = spark.createDataFrame(rows, "batch_id bigint, input_rows bigint, dropped_rows bigint, "
-                                     "state_rows bigint, watermark string")
-    return df.withColumn("watermark", F.to_timestamp("watermark", "yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+def _reports(spark: SparkSession, reports: list[dict]) -> DataFrame:
+    """Batch reports as rows; one row of a few numbers for each micro-batch."""
+    names = [c.split()[0] for c in REPORT.split(", ")]
+    texts = spark.createDataFrame([tuple(r[n] for n in names) for r in reports], REPORT.replace("timestamp", "string"))
+    times = {n: F.to_timestamp(n, "yyyy-MM-dd'T'HH:mm:ss.SSSX") for n in ("newest_event", "watermark")}
+    return texts.withColumns({n: F.when(F.unix_seconds(t) > 0, t) for n, t in times.items()})
 
 
-def stream_watermark_drops(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+def stream_watermark_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch of the fusion stream: input rows, rows dropped as late, state size, watermark."""
-    run = replay(spark, read_log(spark, folder), slices)
-    return _batch_metrics(spark, run)
+    _, reports = fuse_log(spark, folder, run_folder(spark, "watermark-drops"))
+    return _reports(spark, reports).drop("newest_event")
 
 
-def join_state_eviction(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
-    """When unmatched rows left the join state: per batch and side, rows emitted null-padded and their wait.
+def join_state_eviction(spark: SparkSession, folder: str) -> DataFrame:
+    """When unmatched boards leave the join state, and which still wait there.
 
-    ``wait_s`` is the event-time distance between the batch's watermark and
-    the oldest poll time it evicted.
+    One row per side and batch that emitted such rows, with the event time
+    between the oldest poll and the batch's watermark; rows still in state have
+    no batch and are compared with the last watermark.
     """
-    run = replay(spark, read_log(spark, folder), slices)
-    rows = landed_rows(spark, run)
+    base = run_folder(spark, "state-eviction")
+    sink, reports = fuse_log(spark, folder, base)
+    rows = sink.journalled().unionByName(waiting_rows(spark, f"{base}/checkpoint"), allowMissingColumns=True)
     side = (F.when(F.col("polled_at_dep").isNull(), F.lit("arrival_only"))
             .when(F.col("polled_at_arr").isNull(), F.lit("departure_only")))
-    one_sided = rows.withColumn("side", side).where(F.col("side").isNotNull())
-    g = (one_sided.groupBy("batch_id", "side")
+    g = (rows.withColumn("side", side).where(F.col("side").isNotNull()).groupBy("batch_id", "side")
          .agg(F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("oldest_poll"),
               F.max("timestamp").alias("newest_poll")))
-    marks = _batch_metrics(spark, run).select("batch_id", "watermark")
-    return (g.join(marks, "batch_id", "left")
+    # The first batch has no watermark yet; it emits the rows that can never match.
+    marks = _reports(spark, reports).select("batch_id", "watermark")
+    last = marks.agg(F.max("watermark").alias("watermark")).select(F.lit(None).cast("long").alias("batch_id"), "watermark")
+    marks = F.broadcast(marks.unionByName(last))
+    return (g.join(marks, g["batch_id"].eqNullSafe(marks["batch_id"]), "left").drop(marks["batch_id"])
             .withColumn("wait_s", F.unix_seconds("watermark") - F.unix_seconds("oldest_poll")))

@@ -1,116 +1,52 @@
-"""Offline stand-in for the message broker: the archived log replayed as a file stream.
+"""The message log as a stream, and closing boards that end the windows of a finite log.
 
-In production the stream source is the broker topic (see
-:mod:`quaywatch.sources.connectors`), which delivers records in offset order.
-Offline, the archive is staged as Parquet files cut by publish time, and the
-file stream source reads them oldest first, a few files per micro-batch, so
-micro-batches follow publish order.  File modification times carry that
-order (the file source sorts by them); staging sets them explicitly.
-
-A finite replay ends with unmatched rows and open windows still in state.
-:func:`stage_flush` appends a helper message pair whose poll time lies past
-every window and join band; it advances the watermark so the last no-data
-batch emits everything, and its own rows are removed from the results by
-their station id.
+Spark's file source reads the log where it lies, new files as they come.  After
+a finite log, open windows and sessions still wait for later events.  A pair of
+boards of a helper station, polled after all others, can then be added through
+a second folder; it moves the watermark past every window, and its own rows are
+taken out of the results by their station id.
 """
 
 from __future__ import annotations
 
 import json
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.functions.schemas import LOG_SCHEMA
 
-#: End of the year 9999; greater poll times are no timestamps.
-LAST_SECOND = 253_402_300_800 - 86_400
-FLUSH_STATION = "\u0000flush"
-FLUSH_VEHICLE = "\u0000flush"
-
-
-class StagedLog:
-    """A folder of publish-ordered log files that a file stream can replay."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.next_index = 0
-        # Modification times start in the past so that no file looks newer than the clock.
-        self.base_ms = int(time.time() * 1000) - 86_400_000
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _data_files(self) -> dict[str, object]:
-        path, fs = self._fs()
-        if not fs.exists(path):
-            return {}
-        return {s.getPath().getName(): s.getPath() for s in fs.listStatus(path)
-                if s.getPath().getName().startswith("part-")}
+CLOSING_STATION = "\u0000closing"
 
-    def append(self, log: DataFrame, slices: int, files_per_slice: int = 1) -> None:
-        """Write ``log`` as ``slices * files_per_slice`` files covering consecutive publish-time ranges.
 
-        Reading ``files_per_slice`` files per trigger gives one micro-batch per
-        slice whose files are parsed in parallel.
-        """
-        before = set(self._data_files())
-        (log.select(*LOG_SCHEMA.fieldNames())
-         .repartitionByRange(slices * files_per_slice, "timestamp", "partition", "offset")
-         .sortWithinPartitions("timestamp", "partition", "offset")
-         .write.mode("append").parquet(self.folder))
-        self._order(before)
+def read_log_stream(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """Log records of a Parquet file or folder as a stream.
 
-    def _order(self, before: set[str]) -> None:
-        _, fs = self._fs()
-        new = sorted((n, p) for n, p in self._data_files().items() if n not in before)
-        # part-NNNNN is the range index within one write; later writes come after earlier ones.
-        for name, p in sorted(new, key=lambda np: int(np[0][5:10])):
-            fs.setTimes(p, self.base_ms + self.next_index * 1000, -1)
-            self.next_index += 1
+    A micro-batch takes all new files, or about ``max_bytes`` of them.  Limit
+    it only where files come in publish order; else a batch of newer files would
+    make the boards of older ones late.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")  # the file source takes single files only by a pattern
 
-    def append_flush(self, after_seconds: int) -> None:
-        """Append the helper board pair polled ``after_seconds`` past the newest poll or publish time so far."""
-        polled = F.get_json_object(F.col("value").cast("string"), "$.timestamp").try_cast("long")
-        newest = (self.spark.read.schema(LOG_SCHEMA).parquet(self.folder)
-                  .select(F.greatest(F.max(F.unix_seconds("timestamp")), F.max(F.when(polled < LAST_SECOND, polled))).alias("t")).first()["t"])
-        poll = (newest or 0) + after_seconds
-        before = set(self._data_files())
-        flush_messages(self.spark, poll).coalesce(1).write.mode("append").parquet(self.folder)
-        self._order(before)
 
-
-def flush_messages(spark: SparkSession, poll_epoch: int) -> DataFrame:
+def closing_boards(spark: SparkSession, poll_epoch: int) -> DataFrame:
     """An arrival and a departure board of the helper station, one train each, polled at ``poll_epoch``."""
     rows = []
     for i, d in enumerate(("arrival", "departure")):
-        doc = {"timestamp": str(poll_epoch),
-               "stationinfo": {"id": FLUSH_STATION, "name": FLUSH_STATION},
-               d + "s": {d: [{"vehicle": FLUSH_VEHICLE, "platform": "0", "time": str(poll_epoch),
-                              "stationinfo": {"id": FLUSH_STATION}}]}}
-        rows.append((d.encode(), json.dumps(doc).encode(), "flush", -1, i, poll_epoch, 0))
+        doc = {"timestamp": str(poll_epoch), "stationinfo": {"id": CLOSING_STATION, "name": CLOSING_STATION},
+               d + "s": {d: [{"vehicle": CLOSING_STATION, "platform": "0", "time": str(poll_epoch),
+                              "stationinfo": {"id": CLOSING_STATION}}]}}
+        rows.append((d.encode(), json.dumps(doc).encode(), "closing", -1, i, poll_epoch, 0))
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
                                      "epoch bigint, timestampType int")
     return df.select("key", "value", "topic", "partition", "offset",
                      F.timestamp_seconds("epoch").alias("timestamp"), "timestampType")
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """Files read per micro-batch: enough to keep the task slots busy parsing both join sides."""
-    return max(1, spark.sparkContext.defaultParallelism // 2)
-
-
-def read_staged(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The staged log as a stream, ``files_per_batch`` files per micro-batch, oldest first."""
-    return (spark.readStream.schema(LOG_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
-
-
-def without_flush(df: DataFrame, column: str) -> DataFrame:
-    """Rows not produced by the helper flush messages."""
-    return df.where(F.col(column).isNull() | (F.col(column) != FLUSH_STATION))
+def without_closing(df: DataFrame, column: str) -> DataFrame:
+    """Rows not produced by the closing boards."""
+    return df.where(F.col(column).isNull() | (F.col(column) != CLOSING_STATION))

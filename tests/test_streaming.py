@@ -8,6 +8,11 @@ from quaywatch.streaming import aggregates, fusion
 from quaywatch.plans import boards
 from tests.builders import T0, board, log_frame, train, write_folder
 from quaywatch.session import run_folder
+from quaywatch.sources.connectors import publish
+from quaywatch.sources.tables import read_table
+from quaywatch.streaming import polling
+from quaywatch.streaming.progress import run_to_end
+from quaywatch.streaming.replay import read_log_stream
 
 FIXED = [c for c in TABLE_COLUMNS if c not in ("loaded_at", "loaded_at_df")]
 
@@ -28,33 +33,112 @@ def test_restart_matches_uninterrupted_run(spark, data_root):
     assert rows(fusion.liveboard_stream_restart(spark, folder)) == rows(fusion.liveboard_stream(spark, folder))
 
 
+class Feed:
+    """A topic folder whose parts are fused one after the other by the same job."""
+
+    def __init__(self, spark, store=None):
+        self.spark, self.base = spark, run_folder(spark, "feed")
+        self.sink = fusion.LiveboardSink(spark, f"{self.base}/store", store)
+        self.reports = []
+
+    def send(self, log):
+        publish(log, folder=f"{self.base}/topic")
+        stream = read_log_stream(self.spark, f"{self.base}/topic")
+        self.reports += fusion.drain_fusion(stream, self.sink, f"{self.base}/checkpoint")
+
+    def table(self):
+        return self.sink.table_with(fusion.waiting_rows(self.spark, f"{self.base}/checkpoint"))
+
+
 def test_late_message_is_dropped_and_counted(spark):
-    # On-time pairs, then a pair polled long before the newest poll and published last.  Input is
-    # dropped against the previous micro-batch's watermark, so the late pair arrives two batches
-    # after the jump in poll time.
+    # On-time pairs, then a pair polled long before the newest poll and published last.
     docs = [board("arrival", T0 + 5, "ST1", [train("IC1", "3")]), board("departure", T0 + 7, "ST1", [train("IC1", "3")]),
             board("arrival", T0 + 600, "ST1", [train("IC2", "3")]), board("departure", T0 + 601, "ST1", [train("IC2", "3")]),
             board("arrival", T0 + 602, "ST1", [train("IC4", "3")]), board("departure", T0 + 603, "ST1", [train("IC4", "3")]),
             board("arrival", T0 + 10, "ST1", [train("IC3", "3")]), board("departure", T0 + 11, "ST1", [train("IC3", "3")])]
     published = [T0 + 10, T0 + 11, T0 + 610, T0 + 611, T0 + 700, T0 + 701, T0 + 900, T0 + 901]
-    folder = write_folder(spark, log_frame(spark, docs, published=published), run_folder(spark, "late"))
-    run = fusion.replay(spark, liveboard.read_log(spark, folder), slices=4)
-    table = fusion.keyed_table(spark, run)
-    assert sorted(r.vehicle for r in table.collect()) == ["IC1", "IC2", "IC4"]
-    drops = fusion._batch_metrics(spark, run).agg(F.sum("dropped_rows")).first()[0]
-    assert drops == 2
-    late = boards.late_messages(spark, folder).collect()
-    assert sorted(r.offset for r in late) == [6, 7]
+    log, feed = log_frame(spark, docs, published=published), Feed(spark)
+    for first in range(0, 8, 2):
+        feed.send(log.where(F.col("offset").between(first, first + 1)))
+    assert sorted(r.vehicle for r in feed.table().collect()) == ["IC1", "IC2", "IC4"]
+    assert sum(r["dropped_rows"] for r in feed.reports) == 2
+    folder = write_folder(spark, log, run_folder(spark, "late"))
+    assert sorted(r.offset for r in boards.late_messages(spark, folder).collect()) == [6, 7]
 
 
-def test_unmatched_rows_are_flushed_at_the_end(spark):
+def test_unmatched_rows_are_present_at_the_end(spark):
     docs = [board("arrival", T0 + 5, "ST1", [train("IC1", "3")]), board("departure", T0 + 7, "ST1", [train("IC9", "3")])]
     folder = write_folder(spark, log_frame(spark, docs), run_folder(spark, "tail"))
-    table = fusion.liveboard_replay(spark, folder, slices=1)
+    table = fusion.liveboard_replay(spark, folder)
     got = sorted((r.vehicle, r.timearr is not None, r.timedep is not None) for r in table.collect())
     assert got == [("IC1", True, False), ("IC9", False, True)]
 
 
+def test_job_goes_on_after_its_waiting_rows_were_read(spark):
+    # The departure board comes after the table was looked at; the waiting arrival still meets it.
+    log = log_frame(spark, [board("arrival", T0 + 5, "ST1", [train("IC1", "3")]), board("departure", T0 + 7, "ST1", [train("IC1", "3")])])
+    feed = Feed(spark)
+    feed.send(log.where("offset = 0"))
+    assert [r.timedep for r in feed.table().collect()] == [None]
+    feed.send(log.where("offset = 1"))
+    assert [r.timedep is not None for r in feed.table().collect()] == [True]
+
+
+def test_store_gets_table_columns_and_full_keys_and_the_best_row_last(spark):
+    written = {}
+    docs = [board("arrival", T0 + 5, "ST1", [train("IC1", "3", delay="60"), train(None, "3")]), board("departure", T0 + 7, "ST1", [train("IC1", "3")]),
+            board("arrival", T0 + 5, "ST1", [train("IC1", "4", delay="0")]), board("arrival", T0 + 900, "ST1", [train("IC2", "3")])]
+    log = log_frame(spark, docs)
+
+    def record(rows, batch_id):
+        assert tuple(rows.columns) == TABLE_COLUMNS
+        for r in rows.collect():
+            assert None not in (r.timestamp, r.id, r.vehicle)
+            written[r.timestamp, r.id, r.vehicle] = r.platform
+    feed = Feed(spark, record)
+    feed.send(log.where("offset < 2"))
+    feed.send(log.where("offset >= 2"))
+    # The one-sided row of platform 4 leaves the state last but does not replace the complete one.
+    assert list(written.values()) == ["3"]
+    assert feed.sink.rejected().count() == 1
+
+
+def test_every_batch_is_reported(spark):
+    folder = run_folder(spark, "many")
+    spark.range(150).repartitionByRange(150, "id").write.parquet(folder)
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(folder)
+    query = stream.writeStream.format("noop").option("checkpointLocation", run_folder(spark, "many-checkpoint"))
+    reports = run_to_end(spark, query)
+    assert [r["batch_id"] for r in reports] == list(range(150)) and sum(r["input_rows"] for r in reports) == 150
+
+
+def test_poll_chain_restarts_without_loss_or_repetition(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.01"
+    responses, base = read_table(spark, source, "poll_responses"), str(tmp_path / "chain")
+    middle = responses.agg(F.expr("percentile_approx(unix_seconds(run_at), 0.5)")).first()[0]
+    for name, part in (("first", responses.where(F.unix_seconds("run_at") < middle)), ("both", responses)):
+        part.write.parquet(str(tmp_path / name / "poll_responses.parquet"))
+        read_table(spark, source, "poll_stations").write.parquet(str(tmp_path / name / "poll_stations.parquet"))
+        table = polling.polls_to_liveboard(spark, str(tmp_path / name), base)
+    assert rows(table) == rows(polling.polls_to_liveboard(spark, source))
+    topic = spark.read.parquet(f"{base}/topic")
+    assert topic.count() == topic.select("offset").distinct().count() > 0
+
+
+def test_outage_alerts_come_once_and_before_the_board_returns(spark):
+    def outage(minutes, last_minute):
+        # ST2 keeps the clock going; ST1 is polled in the given minutes.
+        polls = sorted([(m, "ST1") for m in minutes] + [(m, "ST2") for m in range(last_minute + 1)])
+        docs = [board("arrival", T0 + 60 * m + 5, s, []) for m, s in polls]
+        folder = write_folder(spark, log_frame(spark, docs, published=[T0 + 60 * m + 6 for m, _ in polls]), run_folder(spark, "outage"))
+        alerts = aggregates.station_outage_alerts(spark, folder).where("station_id = 'ST1'").collect()
+        return sorted((int(a.last_seen.timestamp() - alerts[0].last_seen.timestamp()) // 60, (a.alert_at - a.last_seen).seconds // 60)
+                      for a in sorted(alerts, key=lambda a: a.last_seen))
+    assert outage([0, 1, 2, 5, 9, 20], 30) == [(0, 4), (4, 4), (15, 4)]
+    assert outage([0, 1], 4) == []
+    assert outage([0, 1], 5) == [(0, 4)]
+
+
 def test_window_monitors_match_batch_counts(spark, data_root):
     folder = f"{data_root}/sf0.001"
     windows = aggregates.stream_window_delay(spark, folder)
@@ -80,5 +164,5 @@ def test_dedup_keeps_first_copy_within_horizon(spark):
     published = [T0 + 10, T0 + 20, T0 + 30, T0 + 10 + 1200]
     folder = write_folder(spark, log_frame(spark, values, keys=["arrival"] * 4, published=published),
                           run_folder(spark, "dedup"))
-    kept = sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder, slices=1).collect())
+    kept = sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder).collect())
     assert kept == [0, 2, 3]
