@@ -159,14 +159,24 @@ class KeyedTable:
         """
         if batch_id is not None and self.applied(batch_id):
             return
-        new = materialize(rows.select(*TABLE_COLUMNS).withColumn("poll_date", poll_date()), "upsert")
-        days = [r[0] for r in new.select("poll_date").distinct().collect()]
-        if days:
-            same_day = self.read().where(F.col("poll_date").isin(days))
-            kept = same_day.join(new.select(*TABLE_KEY), list(TABLE_KEY), "left_anti")
-            # The days are overwritten while they are read, so the merged rows are written elsewhere first.
-            merged = materialize(kept.select(*TABLE_COLUMNS).unionByName(new.select(*TABLE_COLUMNS)), "upsert-days")
-            write_table(merged, self.path)
+        self._rewrite(materialize(rows.select(*TABLE_COLUMNS), "upsert"), keep_new=True)
         if batch_id is not None:
             record = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
             record.coalesce(1).write.mode("append").parquet(self.applied_path)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows of ``keys``; keys that are not stored don't matter."""
+        self._rewrite(materialize(keys.select(*TABLE_KEY), "delete"), keep_new=False)
+
+    def _rewrite(self, new: DataFrame, keep_new: bool) -> None:
+        days = [r[0] for r in new.select(poll_date()).distinct().collect()]
+        if not days:
+            return
+        same_day = self.read().where(F.col("poll_date").isin(days))
+        kept = same_day.join(new.select(*TABLE_KEY), list(TABLE_KEY), "left_anti").select(*TABLE_COLUMNS)
+        # The days are overwritten while they are read, so the merged rows are written elsewhere first.
+        merged = materialize(kept.unionByName(new) if keep_new else kept, "rewritten-days")
+        write_table(merged, self.path)
+        filled = {r[0] for r in merged.select(poll_date()).distinct().collect()}
+        for day in set(days) - filled:
+            merged.limit(0).write.mode("overwrite").parquet(f"{self.path}/poll_date={day}")

@@ -16,7 +16,8 @@ from quaywatch.functions.casts import epoch_to_timestamp, lenient_double, lenien
 from quaywatch.functions.schemas import (CORRUPT_FIELD, ENTRY_FIELDS, HEADER_FIELDS,
                                          STATIONINFO, STATIONINFO_FIELDS)
 from quaywatch.functions.time import seconds_between, utc_date, utc_hour, utc_minute, whole_seconds_between
-from quaywatch.operators.boards import board_entries, board_headers, header_directions, parse_documents
+from quaywatch.operators.boards import header_directions, parse_documents
+from quaywatch.plans.entries import read_entries, read_headers
 from quaywatch.session import materialize
 from quaywatch.sources.tables import read_log, read_table
 
@@ -24,11 +25,11 @@ MESSAGE_ORDER = ("poll_time", "published", "partition", "offset")
 
 
 def _entries(spark, folder):
-    return board_entries(read_log(spark, folder))
+    return read_entries(spark, folder)
 
 
 def _headers(spark, folder):
-    return board_headers(read_log(spark, folder))
+    return read_headers(spark, folder)
 
 
 def delay_parse_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from quaywatch.functions.time import utc_date, utc_hour, whole_seconds_between
 from quaywatch.operators import calls as C
-from quaywatch.operators.boards import board_entries
+from quaywatch.plans.entries import read_entries
 from quaywatch.session import materialize
-from quaywatch.sources.tables import read_log
 
 ON_TIME_THRESHOLD_S = 300
 DELAYED_S = 60
 
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
-    return C.train_calls(board_entries(read_log(spark, folder)))
+    return C.train_calls(read_entries(spark, folder))
 
 
 def train_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +112,7 @@ def cancellations_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots where a call's shown delay differs from its previous shown delay."""
-    e = C.call_entries(board_entries(read_log(spark, folder))).where(F.col("delay").isNotNull())
+    e = C.call_entries(read_entries(spark, folder)).where(F.col("delay").isNotNull())
     w = Window.partitionBy(*C.CALL_KEY).orderBy("poll_time", "published", "partition", "offset", "pos")
     return (e.withColumn("old_delay", F.lag("delay").over(w))
             .where(F.col("old_delay").isNotNull() & (F.col("old_delay") != F.col("delay")))
@@ -217,3 +216,42 @@ def transfer_connections(spark: SparkSession, folder: str, min_s: int = 120, max
     return (j.where((F.col("arr_vehicle") != F.col("dep_vehicle")) & slack.between(min_s, max_s))
             .select("station_id", "arr_vehicle", "arr_expected", "dep_vehicle", "dep_expected",
                     slack.alias("slack_s")))
+
+
+MAX_RUN_S = 6 * 3600
+
+
+def segment_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Running time and change of delay between successive polled stations.
+
+    A trip is a departure whose train's next call is an arrival elsewhere, at most
+    six hours later: vehicle ids return every day.
+    """
+    order = Window.partitionBy("vehicle").orderBy("sched_time", "direction", "station_id")
+    c = _calls(spark, folder).where(~F.col("was_canceled")).select(
+        "vehicle", "sched_time", "direction", "station_id", "final_delay")
+    following = F.lead(F.struct("sched_time", "direction", "station_id", "final_delay")).over(order)
+    run = whole_seconds_between(F.col("next.sched_time"), F.col("sched_time"))
+    gain = F.col("next.final_delay").cast("long") - F.col("final_delay")
+    return (c.withColumn("next", following)
+            .where((F.col("direction") == "departure") & (F.col("next.direction") == "arrival")
+                   & (F.col("next.station_id") != F.col("station_id")) & (run <= MAX_RUN_S))
+            .groupBy(F.col("station_id").alias("from_station"), F.col("next.station_id").alias("to_station"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg(run).alias("avg_run_s"), F.avg(gain).alias("avg_gain_s"),
+                 F.count_if(gain > 0).alias("slower")))
+
+
+def shown_delay_accuracy(spark: SparkSession, folder: str, step_min: int = 10) -> DataFrame:
+    """Shown against final delay per station, direction and minutes left until the train is due.
+
+    Of several snapshots of a call at one poll time the last one counts.
+    """
+    e = C.call_entries(read_entries(spark, folder)).where(F.col("delay").isNotNull())
+    shown = e.groupBy(*C.CALL_KEY, "poll_time").agg(F.max_by("delay", C.snapshot_order()).alias("delay"))
+    final = F.max_by("delay", F.struct("poll_time")).over(Window.partitionBy(*C.CALL_KEY))
+    left = whole_seconds_between(F.col("sched_time"), F.col("poll_time"))
+    error = F.col("final").cast("long") - F.col("delay")
+    return (shown.withColumn("final", final).where(F.col("poll_time") <= F.col("sched_time"))
+            .groupBy("station_id", "direction", (F.floor(left / (60 * step_min)) * step_min).alias("lead_min"))
+            .agg(F.count(F.lit(1)).alias("observations"), F.avg(error).alias("mean_error"),
+                 F.avg(F.abs(error)).alias("mean_abs_error")))

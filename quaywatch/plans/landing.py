@@ -7,13 +7,14 @@ one row per key; reports about the load itself read every landed row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaywatch.functions.schemas import TABLE_COLUMNS
 from quaywatch.functions.time import seconds_between, utc_hour, whole_seconds_between
 from quaywatch.operators.table import compact_landing, write_table
-from quaywatch.session import run_folder
-from quaywatch.sources.tables import read_landing
+from quaywatch.session import derived_folder, run_folder
+from quaywatch.sources.tables import read_landing, table_path
 
 
 def _stored(spark, folder):
@@ -118,19 +119,43 @@ def vehicle_history(spark: SparkSession, folder: str, vehicle: str | None = None
             .select("timestamp", "id", "name", "platform", "delayarr", "delaydep", "timearr", "timedep"))
 
 
+def register_liveboard(spark: SparkSession, path: str, name: str = "liveboard") -> None:
+    """Make the stored table at ``path`` a table of the SQL catalog, with its poll dates as partitions."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # the catalog's entry of an external table; its files stay
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
+
+
 def liveboard_day_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """All stored rows of one UTC poll day, queried with SQL from the registered ``liveboard`` table.
+    """All stored rows of one UTC poll day, queried with SQL from the catalog table ``liveboard``.
 
-    The compacted table is written partitioned by poll date into a run
-    folder, registered as ``liveboard``, and queried by date, so only that
-    day's partition is read.  ``day`` defaults to the first poll day.
+    The compacted landing is stored by poll date when it is first asked for; after that a
+    query reads the folder of its day and writes nothing.  ``day`` defaults to the first poll day.
     """
-    stored = _stored(spark, folder)
-    path = run_folder(spark, "liveboard")
-    write_table(stored, path)
-    spark.read.parquet(path).createOrReplaceTempView("liveboard")
+    path = derived_folder(spark, table_path(folder, "liveboard_rows"), "liveboard",
+                          lambda out: write_table(_stored(spark, folder), out))
+    register_liveboard(spark, path)
     if day is None:
         day = spark.sql("SELECT min(poll_date) AS d FROM liveboard").first()["d"]
-    cols = ", ".join(f"`{c}`" for c in stored.columns)
-    return spark.sql(f"SELECT {cols} FROM liveboard WHERE poll_date = DATE '{day}'")
+    cols = ", ".join(f"`{c}`" for c in TABLE_COLUMNS)
+    return spark.sql(f"SELECT {cols} FROM liveboard WHERE poll_date = :day", args={"day": day})
+
+
+SPELL_COLUMNS = ("platform", "idarr", "timearr", "delayarr", "iddep", "timedep", "delaydep")
 
+
+def liveboard_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored snapshots as spells: one row for each time a train's details at a station stayed the same.
+
+    Written as a table of its own into ``out``; the landing is only read.
+    """
+    train = Window.partitionBy("id", "vehicle").orderBy("timestamp")
+    details = F.struct(*SPELL_COLUMNS)
+    changed = F.lag(details).over(train).isNull() | ~details.eqNullSafe(F.lag(details).over(train))
+    rows = _stored(spark, folder).withColumn("changed", changed.cast("int"))
+    spells = (rows.withColumn("spell", F.sum("changed").over(train)).groupBy("id", "vehicle", "spell")
+              .agg(F.min("timestamp").alias("valid_from"), F.max("timestamp").alias("valid_to"),
+                   F.count(F.lit(1)).alias("polls"), F.first(details).alias("d")))
+    out = out or run_folder(spark, "liveboard-history")
+    spells.select("id", "vehicle", "valid_from", "valid_to", "polls", *[f"d.{c}" for c in SPELL_COLUMNS]).write.parquet(out)
+    return spark.read.parquet(out)

@@ -16,11 +16,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywatch.operators.boards import board_entries
 from quaywatch.operators.calls import train_calls
 from quaywatch.operators.features import departure_features
+from quaywatch.plans.entries import read_entries
 from quaywatch.session import materialize
-from quaywatch.sources.tables import read_log
 
 LATE_S = 300
 # Validation AUC gain the all-feature model needs over the early-delay model.
@@ -38,7 +37,7 @@ def _feature_stages():
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     # Model fitting passes over the data many times; the features are computed once.
-    return materialize(departure_features(board_entries(read_log(spark, folder))))
+    return materialize(departure_features(read_entries(spark, folder)))
 
 
 def departure_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +100,7 @@ def station_delay_clusters(spark: SparkSession, folder: str, k: int = 4) -> Data
     Hours without calls take the station's overall mean, so a station is
     compared by shape rather than by which hours it happens to serve.
     """
-    calls = materialize(train_calls(board_entries(read_log(spark, folder)))
+    calls = materialize(train_calls(read_entries(spark, folder))
                         .where(F.col("final_delay").isNotNull()).select("station_id", "sched_time", "final_delay"))
     hod = F.pmod(F.floor(F.unix_seconds("sched_time") / 3600), 24)
     per_hour = (calls.withColumn("hod", hod).groupBy("station_id")

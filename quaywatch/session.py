@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -81,3 +84,28 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_derived: dict[tuple[str, ...], str] = {}
+
+
+def derived_folder(spark: SparkSession, source: str, name: str, write: Callable[[str], None]) -> str:
+    """The folder that ``write(folder)`` filled from the files now under ``source``.
+
+    A session writes it once; it is written anew when a file of ``source`` was
+    added, removed or changed, or when the folder is gone.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    version = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    key = (checkpoint_root(spark), source, name, *map(str, version))
+    if key in _derived:
+        try:
+            spark.read.text(_derived[key])
+            return _derived[key]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+    folder = run_folder(spark, name)
+    write(folder)
+    _derived[key] = folder
+    return folder
