@@ -36,8 +36,10 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 #: Different (language, source, term) counts that a task holds before it passes them on.
 HELD_COUNTS = 500_000
+#: Words of 64 bits in the filter for frequent terms.
+FILTER_WORDS = 1 << 18
 #: Shares that one task compares: its terms times the sources of their language.
-CELLS_PER_TASK = 2_000_000
+CELLS_PER_TASK = 100_000
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,33 +75,67 @@ def count_terms(docs: DataFrame, digest: Callable[[str], Column] = F.xxhash64) -
     return materialize(counts.withColumn("digest", digest("term")), "term-counts")
 
 
-def kept_terms(counts: DataFrame, min_documents: int) -> DataFrame:
+def frequent_digests(counts: DataFrame, min_documents: int) -> DataFrame:
+    """``(lang, digest)`` found in at least ``min_documents`` documents of the language."""
+    sums = counts.where(F.col("term").isNotNull()).groupBy("lang", "digest").agg(F.sum("documents").alias("n"))
+    return materialize(sums.where(F.col("n") >= min_documents).select("lang", "digest"), "frequent-digests")
+
+
+def _place() -> Column:
+    """Where the filter keeps a digest's bit; mixed again, as any function may have made the digest."""
+    return F.pmod(F.xxhash64("digest"), F.lit(FILTER_WORDS * 64))
+
+
+def likely_counts(counts: DataFrame, digests: DataFrame) -> DataFrame:
+    """The stored counts of ``digests`` and a few others.
+
+    Most terms are rare, so most rows go here, where they lie, before any of them
+    is shuffled with its text.  The filter is a bit map of a fixed 2 MB for any
+    corpus; joins with the digests themselves remove what it lets through.
+    """
+    bits = digests.withColumn("place", _place()).select(
+        F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place % 64 AS INT))").alias("bits"))
+    none = digests.sparkSession.range(FILTER_WORDS).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = bits.unionByName(none).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = words.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("table"))
+    rows = counts.where(F.col("term").isNotNull()).withColumn("place", _place()).withColumn(
+        "bits", F.get(table.scalar(), F.shiftright("place", 6).cast("int")))
+    return rows.where(F.expr("getbit(bits, cast(place % 64 AS INT)) = 1")).drop("place", "bits")
+
+
+def kept_terms(terms: DataFrame, digests: DataFrame, min_documents: int) -> DataFrame:
     """``(lang, digest, split, term, term_id)`` of the terms in at least ``min_documents`` documents of their language.
 
     ``split`` is null where the digest stands for one term.  Where it stands
     for several, each has a row and ``split`` holds its text.
     """
-    frequent = F.sum("documents") >= min_documents
-    terms = counts.where(F.col("term").isNotNull())
-    digests = terms.groupBy("lang", "digest").agg(frequent.alias("kept")).where("kept").select("lang", "digest")
-    texts = materialize(terms.join(digests, ["lang", "digest"], "left_semi").groupBy("lang", "digest")
-                        .agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
-    single = texts.where(F.col("term") == F.col("last")).select(
+    # Tasks reduce their texts to two for each digest before those are shuffled.
+    texts = materialize(terms.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
+                        .join(digests, ["lang", "digest"], "left_semi"), "term-texts")
+    kept = texts.where(F.col("term") == F.col("last")).select(
         "lang", "digest", F.lit(None).cast("string").alias("split"), "term")
     shared = texts.where(F.col("term") != F.col("last")).select("lang", "digest")
-    several = (terms.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "digest", "term")
-               .agg(frequent.alias("kept")).where("kept").select("lang", "digest", F.col("term").alias("split"), "term"))
-    return materialize(single.unionByName(several).withColumn("term_id", F.monotonically_increasing_id()), "kept-terms")
+    if shared.head(1):
+        sums = (terms.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "digest", "term")
+                .agg(F.sum("documents").alias("n")))
+        kept = kept.unionByName(sums.where(F.col("n") >= min_documents)
+                                .select("lang", "digest", F.col("term").alias("split"), "term"))
+    return materialize(kept.withColumn("term_id", F.monotonically_increasing_id()), "kept-terms")
 
 
 def kept_counts(counts: DataFrame, kept: DataFrame) -> DataFrame:
-    """``(lang, source, term_id, n)``: occurrences of the kept terms in each source that uses them."""
-    single = kept.where(F.col("split").isNull()).select("lang", "digest", "term_id")
-    several = kept.where(F.col("split").isNotNull()).select("lang", "digest", F.col("split").alias("term"), "term_id")
-    found = [counts.join(single, ["lang", "digest"]), counts.join(several, ["lang", "digest", "term"])]
-    found = [f.select("lang", "source", "term_id", "occurrences") for f in found]
-    sums = found[0].unionByName(found[1]).groupBy("lang", "source", "term_id").agg(F.sum("occurrences").alias("n"))
-    return materialize(sums, "kept-counts")
+    """``(lang, source, term_id, n)``: occurrences of the kept terms in each source that uses them.
+
+    Sums are taken by digest too, so they need no shuffle after the join.
+    """
+    def sums(terms: DataFrame, *key: str) -> DataFrame:
+        return (counts.join(terms, ["lang", *key]).groupBy("lang", *key, "source", "term_id")
+                .agg(F.sum("occurrences").alias("n")).select("lang", "source", "term_id", "n"))
+    used = sums(kept.where(F.col("split").isNull()).select("lang", "digest", "term_id"), "digest")
+    several = kept.where(F.col("split").isNotNull())
+    if several.head(1):
+        used = used.unionByName(sums(several.select("lang", "digest", F.col("split").alias("term"), "term_id"), "digest", "term"))
+    return materialize(used, "kept-counts")
 
 
 def share(count: Column, total: Column) -> Column:
@@ -166,8 +202,10 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top: int = 50,
     (``item`` a term); ``rank`` counts from 1 within source and part.
     """
     counts = count_terms(docs, digest)
-    kept = kept_terms(counts, min_documents)
-    used = kept_counts(counts, kept)
+    digests = frequent_digests(counts, min_documents)
+    likely = likely_counts(counts, digests)
+    kept = kept_terms(likely, digests, min_documents)
+    used = kept_counts(likely, kept)
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     all_terms = F.coalesce("terms", F.lit(0))
