@@ -49,7 +49,7 @@ HEADER = struct.Struct("<8sqqqqq")
 CHUNK_BITS = 8
 WORD_BITS = 64
 DIRECTORY_WORDS = 8
-FILE_IDS = 1 << 22
+FILE_IDS = 1 << 21
 #: A text can be cut before a blank that follows something else than white space.
 CUT = re.compile(r"(?<=\S)(?= )")
 UNEVEN_BLANKS = re.compile(r"\s ")
@@ -155,16 +155,18 @@ def token_file(task: int, number: int, doc_ids: list[int | None], lengths: list[
     return HEADER.pack(MAGIC, task, number, len(doc_ids), len(ids), len(levels)) + b"".join(a.tobytes() for a in parts)
 
 
-def _pieces(text: str) -> list[str]:
-    """Parts of a text that the tokenizer handles separately; control strings stand for themselves in a whole text only."""
-    if "<|" in text:
-        return [text]
-    return CUT.split(text) if UNEVEN_BLANKS.search(text) or text[:1] == " " else _spaced(text)
-
+def _words(text: str) -> tuple[str, list[str]]:
+    """The start of a text and the words after it, each without the blank before it.
 
-def _spaced(text: str) -> list[str]:
+    Control strings stand for themselves only in a whole text.
+    """
+    if "<|" in text:
+        return text, []
+    if text[:1] == " " or UNEVEN_BLANKS.search(text):
+        first, *others = CUT.split(text)
+        return first, [w[1:] for w in others]
     first, *others = text.split(" ")
-    return [first, *(" " + w for w in others)]
+    return first, others
 
 
 def encode_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, end_id: int, task: int,
@@ -185,10 +187,10 @@ def encode_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, end_id: in
 
     held = 0
     for batch in (part for whole in batches for part in slices(whole, 1)):
-        texts = [_pieces(text or "") for text in batch.column(1).to_pylist()]
-        word_ids.learn(chain.from_iterable(texts))
-        for doc_id, words in zip(batch.column(0).to_pylist(), texts):
-            ids = b"".join(map(word_ids.__getitem__, words)) + end
+        texts = [_words(text or "") for text in batch.column(1).to_pylist()]
+        word_ids.learn(chain.from_iterable(words for _, words in texts))
+        for doc_id, (first, words) in zip(batch.column(0).to_pylist(), texts):
+            ids = b"".join((word_ids.encode(first), *map(word_ids.__getitem__, words), end))
             doc_ids.append(doc_id)
             lengths.append(len(ids) // len(end))
             parts.append(ids)

@@ -15,7 +15,7 @@ import numpy as np
 ID_BYTES = 4
 #: Words kept in each of two generations: when the newer one is full it becomes
 #: the older one, so words still in use stay and rare ones go.
-GENERATION = 600_000
+GENERATION = 700_000
 JOINED = 200
 #: After a Latin letter these are always tokens of their own.
 CLOSING = ",.;:!?"
@@ -30,8 +30,8 @@ def packed(ids: list[int]) -> bytes:
 class WordIds(dict):
     """Packed token ids by word.
 
-    ``blank`` is what stands before a word inside a text and belongs to it:
-    a space for byte-level tokenizers, nothing where blanks are dropped.
+    ``blank`` is what stands before a word inside a text and belongs to its
+    ids: a space for byte-level tokenizers, nothing where blanks are dropped.
     """
 
     def __init__(self, tokenizer_json: str, blank: str):
@@ -39,6 +39,7 @@ class WordIds(dict):
         super().__init__()
         self.blank = blank
         self.older: dict[str, bytes] = {}
+        self.closings = {"": b""}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         # One token of each word carries the word's mark: the first one where a
@@ -55,22 +56,30 @@ class WordIds(dict):
         words = set(words)
         new = words.difference(self)
         if len(self) + len(new) > GENERATION:
-            self.older = dict(self)
+            self.older.clear()
+            self.older.update(self)
             self.clear()
             new = words
         known = new.intersection(self.older)
         self.update((w, self.older[w]) for w in known)
         new = new - known
         stems = {w: w.rstrip(CLOSING) for w in new}
-        plain = [s for s in set(stems.values()).difference(self) if s[len(self.blank):].isalpha() and max(s) < LATIN_END]
+        plain = [s for s in set(stems.values()).difference(self) if s.isalpha() and max(s) < LATIN_END]
         for i in range(0, len(plain), JOINED):
             self._learn_joined(plain[i: i + JOINED])
         for word, stem in stems.items():
             if word not in self:
-                self[word] = self[stem] + self.encode(word[len(stem):]) if stem in self else self.encode(word)
+                self[word] = self[stem] + self._closing(word[len(stem):]) if stem in self else self.encode(self.blank + word)
+
+    def _closing(self, marks: str) -> bytes:
+        if marks not in self.closings:
+            if len(self.closings) > JOINED:
+                return self.encode(marks)
+            self.closings[marks] = self.encode(marks)
+        return self.closings[marks]
 
     def _learn_joined(self, plain: list[str]) -> None:
-        text = "".join(plain) if self.blank else " ".join(plain)
+        text = " " + " ".join(plain)
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         marks = np.flatnonzero(self.marked[ids])
         cuts = [*marks, len(ids)] if self.blank else [0, *(marks + 1)]
@@ -78,7 +87,7 @@ class WordIds(dict):
             raw = ids.tobytes()
             self.update((w, raw[a * ID_BYTES: b * ID_BYTES]) for w, a, b in zip(plain, cuts, cuts[1:]))
         else:
-            self.update((w, self.encode(w)) for w in plain)
+            self.update((w, self.encode(self.blank + w)) for w in plain)
 
 
 @lru_cache(maxsize=1)
