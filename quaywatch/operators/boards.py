@@ -37,31 +37,33 @@ def parse_documents(log: DataFrame, schema: T.StructType = BOARD_SCHEMA,
 
     Adds ``doc`` (the parsed document, null unless the value is a JSON object)
     and ``problem`` ('null_value', 'not_json', 'not_object' or null for a
-    usable document).  The JSON text is parsed once; only values that fail the
-    typed parse are looked at again to tell malformed text from a type
-    mismatch inside a valid object.
+    usable document).  The value must be valid UTF-8 and hold one JSON object
+    and nothing else; an object whose fields have other types is still a document.
     """
     parsed = log.select(
         *keep,
         F.col("value").isNull().alias("_null_value"),
+        F.is_valid_utf8(F.col("value").cast("string")).alias("_valid"),
         utf8_text("value").alias("_text"),
-    ).select(
-        "*", F.from_json("_text", schema, JSON_OPTIONS).alias("_raw"),
+    ).select("*", F.when(F.col("_valid") & _single_object("_text"), F.col("_text")).alias("_object")).select(
+        "*", F.from_json("_object", schema, JSON_OPTIONS).alias("_raw"),
     )
-    clean = F.col("_raw").isNotNull() & F.col("_raw").getField(CORRUPT_FIELD).isNull()
-    is_object = (F.when(F.col("_null_value"), F.lit(False))
-                 .when(clean, F.lit(True))
-                 .otherwise(F.json_object_keys("_text").isNotNull()))
     problem = (F.when(F.col("_null_value"), F.lit(NULL_VALUE))
-               .when(clean, F.lit(None).cast("string"))
-               .when(F.json_object_keys("_text").isNotNull(), F.lit(None).cast("string"))
-               .when(F.try_parse_json("_text").isNotNull(), F.lit(NOT_OBJECT))
+               .when(F.col("_object").isNotNull(), F.lit(None).cast("string"))
+               .when(F.col("_valid") & F.json_object_keys("_text").isNull() & F.try_parse_json("_text").isNotNull(),
+                     F.lit(NOT_OBJECT))
                .otherwise(F.lit(NOT_JSON)))
-    return parsed.select(
-        *keep, "_text",
-        F.when(is_object, F.col("_raw")).alias("doc"),
-        problem.alias("problem"),
-    )
+    return parsed.select(*keep, "_text", F.col("_raw").alias("doc"), problem.alias("problem"))
+
+
+def _single_object(text: str) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The JSON reader ignores what follows a value.  As the first element of a list
+    of two, the text can have nothing after it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(",{}]")), "array<struct<_: string>>")
+    return F.coalesce((F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def corrupt_records(log: DataFrame) -> DataFrame:

@@ -57,15 +57,25 @@ def test_null_elements_are_rows_and_positions_count_from_zero(spark):
     assert sorted((r.pos, r.vehicle) for r in rows) == [(0, "IC1"), (1, None), (2, "IC3")]
 
 
-def test_invalid_utf8_is_replaced(spark):
+def test_invalid_utf8_is_replaced_in_texts_but_no_document(spark):
     log = log_frame(spark, [b'{"timestamp": "1", "stationinfo": {"name": "St\xff"}}'])
     text = boards.decode_log(log).first().value_text
     assert text.endswith('"St�"}}')
-    h = boards.board_headers(log).first()
-    assert h.station_name == "St�"
+    assert boards.board_headers(log).count() == 0
+    quarantined = boards.corrupt_records(log).first()
+    assert (quarantined.reason, quarantined.raw) == ("not_json", text)
 
 
 def test_headers_count_trains(spark):
     doc = board("departure", T0, "ST1", [train("IC1", "1"), train("IC2", "1")])
     h = boards.board_headers(log_frame(spark, [doc])).first()
     assert (h.n_arrivals, h.n_departures, h.poll_epoch) == (None, 2, T0)
+
+
+def test_a_document_is_one_json_object_in_valid_utf8(spark):
+    # Deliberately broken values, made up for the test.
+    good = '{"timestamp": "1"}'
+    values = [good, f"  {good}\n", f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}] }}", f'{good},"x":{{}}', "[1]", "5", "null", "{}", "",
+              b'{"timestamp": "\xff"}', '{"stationinfo": 5}', good[:-1]]
+    found = {r.offset: r.reason for r in boards.corrupt_records(log_frame(spark, values)).collect()}
+    assert found == {**dict.fromkeys((2, 3, 4, 5, 6, 11, 12, 14), "not_json"), **dict.fromkeys((7, 8, 9), "not_object")}
