@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quaywatch.functions.schemas import TABLE_COLUMNS
+from quaywatch.operators.boards import board_entries
 from quaywatch.plans import liveboard
 from quaywatch.streaming import aggregates, fusion
 from quaywatch.plans import boards
@@ -142,7 +143,7 @@ def test_outage_alerts_come_once_and_before_the_board_returns(spark):
 def test_window_monitors_match_batch_counts(spark, data_root):
     folder = f"{data_root}/sf0.001"
     windows = aggregates.stream_window_delay(spark, folder)
-    entries = boards.board_entries(liveboard.read_log(spark, folder)).where(F.col("station_id").isNotNull())
+    entries = board_entries(liveboard.read_log(spark, folder)).where(F.col("station_id").isNotNull())
     assert windows.agg(F.sum("entries")).first()[0] == entries.count()
     health = aggregates.stream_poll_health(spark, folder)
     cover = boards.poll_coverage_hourly(spark, folder)
