@@ -63,14 +63,26 @@ class WordIds(dict):
         known = new.intersection(self.older)
         self.update((w, self.older[w]) for w in known)
         new = new - known
-        stems = {w: w.rstrip(CLOSING) for w in new}
-        plain = [s for s in set(stems.values()).difference(self) if s.isalpha() and max(s) < LATIN_END]
+        stems = {w: self._stem(w) for w in new}
+        plain = [s for s in set(stems.values()).difference(self) if self._can_be_joined(s)]
         for i in range(0, len(plain), JOINED):
             self._learn_joined(plain[i: i + JOINED])
         for word, stem in stems.items():
             if word not in self:
                 self[word] = self[stem] + self._closing(word[len(stem):]) if stem in self else self.encode(self.blank + word)
 
+    def _stem(self, word: str) -> str:
+        """The word without its closing marks, if these are tokens of their own.
+
+        Byte-level tokenizers join them to other marks before them, as in ``a),``.
+        """
+        stem = word.rstrip(CLOSING)
+        return stem if not self.blank or stem[-1:].isalpha() and stem[-1] < LATIN_END else word
+
+    def _can_be_joined(self, word: str) -> bool:
+        """Whether each word has one marked token: with a blank before it any word that white space doesn't extend."""
+        return word != "" and word == word.strip() if self.blank else word.isalpha() and max(word) < LATIN_END
+
     def _closing(self, marks: str) -> bytes:
         if marks not in self.closings:
             if len(self.closings) > JOINED:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quaywatch.llm import tokenfiles
+from quaywatch.llm.words import WordIds
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no tokenizer files")
@@ -57,6 +58,19 @@ def test_round_trip(spark, tmp_path):
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
 
 
+@needs_tokenizer
+def test_marks_join_with_those_before_them():
+    with open(PATH, encoding="utf-8") as f:
+        ids = WordIds(f.read(), " ")
+    stems = ["a)", "$$$", "5", "x.)", '"', "é", "don't", "x\ny", "日本", "\u0120", "\u00a0", "y\x85", ""]
+    ids.learn(stems)
+    ids.learn(s + marks for s in stems for marks in (",", ".", "...", "?!"))
+    assert len(ids) > 4 * len(stems)
+    for word, found in ids.items():
+        # A stem that was only learned for its marks is listed too.
+        assert found == ids.encode(" " + word), word
+
+
 @needs_tokenizer
 def test_empty_table(spark, tmp_path):
     folder = tokenfiles.write_token_files(spark.createDataFrame([], DOCS), PATH, str(tmp_path / "ids"))
