@@ -7,6 +7,7 @@ repeat; new ones are encoded many at a time.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -35,6 +36,8 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str, blank: str):
+        # Tasks already use all cores; the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         super().__init__()
         self.blank = blank
