@@ -7,31 +7,35 @@ pattern end can be: a block that no pattern holds skips almost a whole window.
 Where the shift is zero, the block picks the patterns that end in it, and only
 those are compared word by word.
 
-Patterns go to the tasks in blocks of bounded size, one pass over the
-documents for each, so the benchmark may be of any size; usually one pass does.
+Patterns go to the tasks in blocks of bounded size, so the benchmark may be of
+any size; usually one pass over the documents does.  For more, rows are numbered
+and each pass is stored before the next block is read.
 
 Defined results for odd rows: null or empty texts have no words and no hits;
 an item without words has no window; a null item_id still marks words but is
-not listed; repeated rows each get their result; an empty benchmark leaves all
-documents clean; further columns of either table are ignored.
+not listed; repeated rows and rows without a doc_id each get their own result;
+an empty benchmark leaves all documents clean; further columns of either table
+don't matter, whatever their names.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaywatch.session import materialize
 from quaywatch.sources.tables import read_table
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 #: Patterns sent to the tasks at once.
 PATTERNS_AT_ONCE = 200_000
-FOUND = "doc_id long, n_words long, hits array<struct<start:long,end:long>>, items array<string>"
+FOUND = "n_words long, hits array<struct<start:long,end:long>>, items array<string>"
 
 #: ASCII letters in lower case and digits stay, other ASCII characters become blanks, all else stays.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -95,15 +99,15 @@ def _searches(rows: list) -> list[PatternSearch]:
     return [PatternSearch(n, patterns) for n, patterns in by_length.items()]
 
 
-def _scan(docs: DataFrame, rows: list) -> DataFrame:
-    """One pass over the documents for one bounded block of patterns."""
-    sent = docs.sparkSession.sparkContext.broadcast(_searches(rows))
+def _scan(texts: DataFrame, rows: list) -> DataFrame:
+    """One pass over ``(key, row, text)`` for one bounded block of patterns."""
+    sent = texts.sparkSession.sparkContext.broadcast(_searches(rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = sent.value
         for batch in batches:
             counts, hits, found = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 w = words(text)
                 spans, items = [], set()
                 for search in searches:
@@ -118,23 +122,25 @@ def _scan(docs: DataFrame, rows: list) -> DataFrame:
                 found.append(sorted(items))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, pa.list_(span)),
-                 pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "hits", "items"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, FOUND)
-
-
-def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items)``: words of each document inside benchmark windows, and whose."""
-    windows = item_windows(benchmark)
-    blocks = max(1, -(-windows.count() // PATTERNS_AT_ONCE))
-    scans = [_scan(docs, windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i).collect())
-             for i in range(blocks)]
-    found = scans[0]
-    if blocks > 1:
-        for scan in scans[1:]:
-            found = found.unionByName(scan)
-        found = found.groupBy("doc_id", "n_words").agg(
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(hits, pa.list_(span)),
+                 pa.array(found, pa.list_(pa.string()))], ["key", "row", "n_words", "hits", "items"])
+
+    return texts.mapInArrow(run, f"key {texts.schema['key'].dataType.simpleString()}, row long, {FOUND}")
+
+
+def _find(docs: DataFrame, key: Column, benchmark: DataFrame) -> DataFrame:
+    """``(key, n_words, n_hit, items)`` of every row of ``docs``."""
+    texts = docs.select(key.alias("key"), F.monotonically_increasing_id().alias("row"), "text")
+    windows = materialize(item_windows(benchmark), "benchmark-windows")
+    blocks = -(-windows.count() // PATTERNS_AT_ONCE)
+    if blocks <= 1:
+        found = _scan(texts, windows.collect())
+    else:
+        texts = materialize(texts, "numbered-texts")
+        passes = [materialize(_scan(texts, windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == i).collect()),
+                              "benchmark-hits") for i in range(blocks)]
+        found = reduce(DataFrame.unionByName, passes).groupBy("row").agg(
+            F.first("key").alias("key"), F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     zero = F.lit(0).cast("long")
@@ -142,13 +148,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sort_array("hits"), F.struct(zero.alias("n"), zero.alias("end")),
         lambda s, h: F.struct((s["n"] + F.greatest(zero, h["end"] - F.greatest(h["start"], s["end"]))).alias("n"),
                               F.greatest(h["end"], s["end"]).alias("end")), lambda s: s["n"])
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), F.sort_array("items").alias("items"))
+    return found.select("key", "n_words", covered.alias("n_hit"), F.sort_array("items").alias("items"))
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, n_words, n_hit, items)``: words of each document inside benchmark windows, and whose."""
+    return _find(docs, F.col("doc_id").cast("long"), benchmark).withColumnRenamed("key", "doc_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with the columns they came with."""
-    hit = find_benchmark(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, F.col("doc_id") == F.col("hit_id"), "left_anti")
+    """The documents that hold no benchmark window, with the columns they came with.
+
+    The text alone decides, so its digest finds the rows again, with or without a doc_id.
+    """
+    hit = _find(docs, F.sha2("text", 256), benchmark).where("n_hit > 0").select("key").distinct()
+    return docs.join(hit, F.sha2(docs["text"], 256) == hit["key"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

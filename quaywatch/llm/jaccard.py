@@ -23,7 +23,8 @@ own, so memory stays bounded however many near copies there are.
 
 Defined results for odd rows: null texts and texts without words have an empty
 set and link with nothing; fewer words than a shingle make one shingle;
-repeated rows are one document; an empty table gives an empty result.
+repeated rows are one document; an empty table gives an empty result; further
+columns pass through the filter, whatever their names.
 """
 
 from __future__ import annotations
@@ -354,9 +355,12 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     A doc_id that is repeated stays once; rows without one are all kept.
     """
     extra = near_duplicates(docs, size, percent).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id"))
-    kept = docs.join(extra, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return kept.withColumn("repeat_", repeat).where("repeat_ = 1 OR doc_id IS NULL").drop("repeat_")
+    kept = docs.join(extra, docs["doc_id"] == extra["copy_id"], "left_anti")
+    # Rows without a doc_id are spread by their texts, as all of them stay.
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    repeat = F.row_number().over(same.orderBy(F.xxhash64("text")))
+    return kept.select(F.struct("*").alias("given"), repeat.alias("repeat")).where(
+        "repeat = 1 OR given.doc_id IS NULL").select("given.*")
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ cover all rows.
 Defined results for odd rows: null or empty text leaves the decision to the
 other evidence; rows without a declared language, address or host use the
 corpus-wide shares; repeated rows each get a result; an empty table gives an
-empty result; further columns pass through.
+empty result; further columns pass through, whatever their names, except that
+``language`` and ``confidence`` are replaced.
 """
 
 from __future__ import annotations
@@ -123,7 +124,9 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
 
     ``rows`` has ``text``, ``declared``, ``suffix``, ``domain`` and ``host``.
     """
-    k, at = len(model.languages), rows.columns.index("text")
+    given = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("text", "language", "confidence")])
+    rows = rows.select("text", "declared", "suffix", "domain", "host", given.alias("given"))
+    k, at = len(model.languages), 0
     rest = [f for f in rows.schema.fields if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +162,7 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
         fused = F.zip_with(fused, part, lambda a, b: a * b)
     names = F.array(*[F.lit(x) for x in model.languages])
     return out.withColumn("fused", fused).withColumn("top", F.array_max("fused")).select(
-        *[f.name for f in rest], F.get(names, F.array_position("fused", F.col("top")).cast("int") - 1).alias("language"),
+        "given.*", F.get(names, F.array_position("fused", F.col("top")).cast("int") - 1).alias("language"),
         (F.col("top") / F.aggregate("fused", F.lit(0.0), lambda a, x: a + x)).alias("confidence"))
 
 

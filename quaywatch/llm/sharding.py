@@ -12,7 +12,8 @@ third of all rows spreads over many tasks.  Texts never move.
 
 Defined results for odd rows: a null source is a source of its own; null text
 has size 1; repeated rows all get their own slot; an empty table gives an
-empty result.
+empty result; further columns pass through, whatever their names, except that
+``shard`` and ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def _positions(rows: DataFrame, keys: list[str], slice_no: Column, order: list[C
 
 def interleave(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``rows`` (with ``doc_id`` and ``source``) plus ``shard`` and ``slot``, gapless from 0 in each shard."""
+    given = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")])
+    rows = rows.select("doc_id", "source", given.alias("given"))
     total = rows.count()
     slices = max(1, -(-total // SLICE_ROWS))
     mixed = rows.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "doc_id"))
@@ -60,7 +63,7 @@ def interleave(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     shard = F.expr(f"int(position * {shards} div {max(total, 1)})")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return placed.withColumn("shard", shard).withColumn("slot", F.col("position") - first).select(
-        *rows.columns, "shard", "slot")
+        "given.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:

@@ -17,7 +17,8 @@ automaton should not hold, is settled window by window with hashes instead.
 
 Defined results for odd rows: null texts have no words; documents under
 ``size`` words stay whole; repeats inside one document stay; rows that repeat a
-doc_id count as one document; an empty table gives an empty result.
+doc_id count as one document; rows without a doc_id stay whole, as no order
+places them; an empty table gives an empty result; extra columns are not read.
 """
 
 from __future__ import annotations
@@ -216,7 +217,7 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: each text without repeated words, the others joined by blanks."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs, size).groupBy(F.col("doc_id").alias("id")).agg(
+    spans = repeated_spans(docs.where("doc_id IS NOT NULL"), size).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

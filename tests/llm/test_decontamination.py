@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from quaywatch.llm import decontamination as d
 
 
@@ -58,3 +60,16 @@ def test_filter_and_empty_tables(spark):
     assert sorted(r[0] for r in d.drop_contaminated(docs, items).collect()) == [2, 3]
     assert d.drop_contaminated(docs, items.limit(0)).count() == 3
     assert d.find_benchmark(docs.limit(0), items).count() == 0
+
+
+@pytest.mark.parametrize("at_once", [200_000, 1])
+def test_rows_without_or_with_equal_ids_stay_apart(spark, monkeypatch, at_once):
+    monkeypatch.setattr(d, "PATTERNS_AT_ONCE", at_once)
+    rows = [(None, "zz yy a"), (None, "b c clean"), (None, "b c ww"), (5, "zz yy ww"), (5, "zz yy ww"), (5, "all is clean")]
+    docs = spark.createDataFrame([(*r, 1, "k", "h") for r in rows], "doc_id long, text string, row long, key string, hit_id string")
+    items = spark.createDataFrame([(1, "ZZ yy"), (2, "ww")], "item_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["items"]) for r in d.find_benchmark(docs, items).collect())
+    assert got == [(0, 3, 0, []), (0, 3, 1, ["2"]), (0, 3, 2, ["1"]), (5, 3, 0, []), (5, 3, 3, ["1", "2"]), (5, 3, 3, ["1", "2"])]
+    kept = d.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == ["all is clean", "b c clean"]

@@ -132,3 +132,13 @@ def test_a_repeated_row_stays_once(spark):
     kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert kept.columns == ["doc_id", "text", "source"]
     assert sorted(r["source"] for r in kept.collect()) == ["a", "c", "d", "e"]
+
+
+def test_filter_keeps_further_columns_and_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (2, text), (None, "a b c"), (None, "a b c"), (3, None)]
+    docs = spark.createDataFrame([(*r, "x", "y", "z") for r in rows], "doc_id long, text string, copy_id string, repeat string, given string")
+    kept = jaccard.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["copy_id"], r["repeat"], r["given"]) for r in kept.collect()) == [
+        (n, "x", "y", "z") for n in (0, 0, 1, 3)]

@@ -29,9 +29,11 @@ def test_held_out_accuracy_and_weak_texts(spark):
     # Without text the declared language, the suffix or the host must decide.
     data += [(900, None, "bb", None, None, None, "bb"), (901, "", None, None, "cc.example", "www.cc.example", "cc"),
              (902, "12", None, None, "aa.example", "new.aa.example", "aa"), (903, None, None, None, None, None, "")]
-    table = spark.createDataFrame(data, SCHEMA).withColumnRenamed("likely", "truth")
+    table = spark.createDataFrame(data, SCHEMA)
     got = {r["id"]: r for r in lang.identify(table, model).collect()}
     assert len(got) == len(data)
+    # The input's own columns pass through, also where the operator uses their names.
+    assert all(got[r[0]]["likely"] == r[6] and got[r[0]]["host"] == r[5] for r in data)
     assert sum(got[r[0]]["language"] == r[6] for r in data[:200]) >= 195
     assert [got[i]["language"] for i in (900, 901, 902)] == ["bb", "cc", "aa"]
     assert got[903]["language"] in SYLLABLES and all(0 < r["confidence"] <= 1 for r in got.values())

@@ -25,3 +25,12 @@ def test_few_rows_and_none(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, source string")
     assert len(sharding.interleave(rows, 16).collect()) == 2
     assert sharding.interleave(rows.limit(0), 16).count() == 0
+
+
+def test_further_columns_of_any_name_pass_through(spark):
+    rows = [(i, "ab"[i % 2], f"p{i}", f"s{i}", -1, f"g{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, position string, slice_no string, slot int, given string")
+    got = sharding.interleave(docs, 4)
+    assert got.columns == ["doc_id", "source", "position", "slice_no", "given", "shard", "slot"]
+    assert sorted(tuple(r)[:5] for r in got.collect()) == [(r[0], r[1], r[2], r[3], r[5]) for r in rows]
+    assert sorted(r["slot"] for r in got.where("shard = 0").collect()) == list(range(5))

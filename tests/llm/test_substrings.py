@@ -64,3 +64,10 @@ def test_automaton_gives_the_longest_match():
 
 def test_empty_table(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_an_id_stay_whole(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, text, 0), (1, text, 0), (2, text, 0), (None, None, 0)], "doc_id long, text string, id int")
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in substrings.remove_repeats(docs).collect())
+    assert got == [(0, 0, 0), (0, 60, 0), (1, 60, 0), (2, 60, 60)]
