@@ -131,10 +131,13 @@ def _pairs(batches: Iterator[pa.RecordBatch], choose) -> Iterator[pa.RecordBatch
 
 
 def block_pairs(anchors: DataFrame, rows: DataFrame, lanes: int, choose) -> DataFrame:
-    """Every block of anchors against every block of rows: a copy of each anchor block goes to each lane of rows."""
+    """Every block of anchors against every block of rows: a copy of each anchor block goes to each lane of rows.
+
+    The copies grow with anchors times lanes, far beyond the size of the anchors, so they are never broadcast.
+    """
     copies = anchors.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"),
                             *[F.col(c).alias("a_" + c) for c in ("ids", "labels", "vectors", "goals")])
-    return rows.join(copies, "lane").mapInArrow(lambda batches: _pairs(batches, choose), PAIR)
+    return rows.join(copies.hint("merge"), "lane").mapInArrow(lambda batches: _pairs(batches, choose), PAIR)
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

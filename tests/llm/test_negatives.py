@@ -57,3 +57,13 @@ def test_scores_of_great_components_are_exact():
 
 def test_empty_table(spark):
     assert negatives.hard_negatives(spark.createDataFrame([], VECTORS), F.col("vec_id") % 5 == 0).collect() == []
+
+
+def test_copies_of_anchor_blocks_do_not_pass_through_the_driver(spark):
+    rows = spark.range(60).selectExpr("id AS vec_id", "CAST(id % 3 AS INT) AS label",
+                                      "array(CAST(id AS FLOAT)) AS embedding", "array(0L) AS goals")
+    blocks = negatives.vector_blocks(rows, 4)
+    pairs = negatives.block_pairs(negatives.vector_blocks(rows.where("vec_id % 5 = 0"), 1), blocks, 4,
+                                  lambda values, ids, same, anchor_id, goals: np.arange(len(ids)))
+    assert len(pairs.collect()) == 12 * 60
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
