@@ -112,8 +112,8 @@ def poll_date() -> Column:
     return utc_date("timestamp").alias("poll_date")
 
 
-def write_table(table: DataFrame, path: str) -> None:
-    """Write the table partitioned by poll date.
+def write_table(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the table partitioned by poll date, or add its rows with the mode ``append``.
 
     Dynamic partition overwrite replaces exactly the days present in
     ``table``, so rerunning a load over the same input gives the same files'
@@ -123,7 +123,7 @@ def write_table(table: DataFrame, path: str) -> None:
     """
     (table.withColumn("poll_date", poll_date())
      .hint("rebalance", "poll_date")
-     .write.mode("overwrite")
+     .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("poll_date")
      .parquet(path))
@@ -153,23 +153,41 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows`` (one per key); each replaces the stored row of its key.
 
-        Only the days that ``rows`` touches are read and written again.  A
-        batch that was applied before changes nothing; one that failed halfway is
-        applied again with the same result.
+        Rows of new keys are added to their days; only days in which a stored
+        row is replaced are read and written again.  A batch that was applied
+        before changes nothing; one that failed halfway is applied again with the
+        same result, since its rows then replace themselves.
         """
         if batch_id is not None and self.applied(batch_id):
             return
-        self._rewrite(materialize(rows.select(*TABLE_COLUMNS), "upsert"), keep_new=True)
+        rows = rows.select(*TABLE_COLUMNS)
+        if not self.read().head(1):
+            write_table(rows, self.path)
+        else:
+            new = materialize(rows, "upsert")
+            replaced = self._days_with(new)
+            again = F.col("poll_date").isin(replaced)
+            dated = new.withColumn("poll_date", poll_date())
+            write_table(dated.where(~again).drop("poll_date"), self.path, "append")
+            if replaced:
+                self._rewrite(dated.where(again).drop("poll_date"), replaced, keep_new=True)
         if batch_id is not None:
             record = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
             record.coalesce(1).write.mode("append").parquet(self.applied_path)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows of ``keys``; keys that are not stored don't matter."""
-        self._rewrite(materialize(keys.select(*TABLE_KEY), "delete"), keep_new=False)
+        keys = materialize(keys.select(*TABLE_KEY), "delete")
+        self._rewrite(keys, self._days_with(keys), keep_new=False)
 
-    def _rewrite(self, new: DataFrame, keep_new: bool) -> None:
-        days = [r[0] for r in new.select(poll_date()).distinct().collect()]
+    def _days_with(self, keys: DataFrame) -> list:
+        """Days in which some of ``keys`` are stored."""
+        days = [r[0] for r in keys.select(poll_date()).distinct().collect()]
+        stored = self.read().where(F.col("poll_date").isin(days)).select(*TABLE_KEY, "poll_date")
+        found = stored.join(keys.select(*TABLE_KEY), list(TABLE_KEY), "left_semi")
+        return [r[0] for r in found.select("poll_date").distinct().collect()]
+
+    def _rewrite(self, new: DataFrame, days: list, keep_new: bool) -> None:
         if not days:
             return
         same_day = self.read().where(F.col("poll_date").isin(days))

@@ -130,3 +130,14 @@ def test_upsert_rewrites_only_touched_days(spark, tmp_path):
     got = sorted((r.timestamp.day, r.vehicle, r.platform) for r in stored.read().collect())
     assert got == [(1, "IC1", "1"), (2, "IC1", "2"), (2, "IC2", "1"), (3, "IC1", "1")]
     assert files == {p.name for p in (tmp_path / "table" / "poll_date=2024-01-01").glob("*.parquet")}
+
+
+def test_upsert_adds_new_keys_without_rewriting_their_day(spark, tmp_path):
+    def files():
+        return {p.name for p in (tmp_path / "table" / "poll_date=2024-01-01").glob("*.parquet")}
+    stored = table.KeyedTable(spark, str(tmp_path))
+    stored.upsert(table_rows(spark, (1, "IC1", "1")), 0)
+    first = files()
+    stored.upsert(table_rows(spark, (1, "IC2", "1")), 1)
+    assert first < files()
+    assert sorted(r.vehicle for r in stored.read().collect()) == ["IC1", "IC2"]
