@@ -127,46 +127,58 @@ def stream_train_status(spark: SparkSession, folder: str) -> DataFrame:
 
 DEDUP_HORIZON_S = 600
 DEDUP_OUT = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-DEDUP_STATE = "last_published bigint"
+DEDUP_STATE = "contents array<string>, last_published array<bigint>"
+#: Messages are dealt to this many groups by their content. One call of the group function costs far more than a
+#: message in it, so there are much fewer groups than messages in a long log, and each still fits a task easily.
+DEDUP_GROUPS = 1024
 
 
 def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Copies of one (key, value) in publish order: keep a copy unless the previous copy is at most 10 min older."""
+    """Messages of a group in publish order: keep one unless the previous copy of its content is at most 10 min older."""
     if state.hasTimedOut:
         state.remove()
         return
+    horizon = DEDUP_HORIZON_S * 1_000_000
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-    last = state.get[0] if state.exists else None
+    rows = rows.sort_values(["_micros", "partition", "offset"], kind="mergesort")
+    last = dict(zip(*state.get)) if state.exists else {}
     keep = []
-    for ts in rows["timestamp"]:
-        t = int(pd.Timestamp(ts).value // 1000)
-        keep.append(last is None or t - last > DEDUP_HORIZON_S * 1_000_000)
-        last = t
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + DEDUP_HORIZON_S * 1000)
-    out = rows[keep][["key", "value", "partition", "offset", "timestamp"]]
-    if len(out):
-        yield out
+    for content, ts in zip(rows["_content"], rows["_micros"].tolist()):
+        keep.append(content not in last or ts - last[content] > horizon)
+        last[content] = ts
+    # Copies that come from now on are newer than the watermark.
+    oldest = state.getCurrentWatermarkMs() * 1000 - horizon
+    last = {content: ts for content, ts in last.items() if ts > oldest}
+    if last:
+        state.update((list(last), list(last.values())))
+        state.setTimeoutTimestamp((max(last.values()) + horizon) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+    if any(keep):
+        yield rows.loc[keep, ["key", "value", "partition", "offset", "timestamp"]]
 
 
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a stream with repeated publications (same key and value within 10 minutes) removed.
 
-    State per distinct (key, value digest) holds the last publish time and
-    expires with the 10-minute watermark on publish time.
+    The state holds the last publish time of each content (a digest of key and
+    value) and expires with the 10-minute watermark on publish time.
     """
+    def digest(column: str):
+        return F.coalesce(F.sha2(column, 256), F.lit("null"))
+
     def build(stream):
         m = (stream.withWatermark("timestamp", "10 minutes")
-             .withColumn("_digest", F.sha2(F.coalesce(F.col("value"), F.lit(b"").cast("binary")), 256))
-             .withColumn("_null_value", F.col("value").isNull()))
-        return m.groupBy("key", "_digest", "_null_value").applyInPandasWithState(
+             .select("key", "value", "partition", "offset", "timestamp",
+                     F.unix_micros("timestamp").alias("_micros"),
+                     F.sha2(F.concat(digest("key"), digest("value")), 256).alias("_content"))
+             .withColumn("_group", F.pmod(F.xxhash64("_content"), F.lit(DEDUP_GROUPS))))
+        return m.groupBy("_group").applyInPandasWithState(
             _dedup_group, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     out = _run(spark, folder, build, "append", "dedup", 0)
     return out.drop("batch_id")
 
 
-
 OUTAGE_OUT = "station_id string, direction string, last_seen timestamp, alert_at timestamp"
 
 

@@ -167,3 +167,14 @@ def test_dedup_keeps_first_copy_within_horizon(spark):
                           run_folder(spark, "dedup"))
     kept = sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder).collect())
     assert kept == [0, 2, 3]
+
+
+def test_dedup_tells_contents_of_one_group_apart(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "DEDUP_GROUPS", 1)
+    docs = [board("arrival", T0 + 5, f"ST{i % 3}", [train("IC1", "3")]) for i in range(9)] + [None, None]
+    log = log_frame(spark, docs, keys=["arrival"] * 11, published=[T0 + 300 * i for i in range(9)] + [T0, T0 + 601])
+    folder = write_folder(spark, log, run_folder(spark, "dedup-groups"))
+    assert sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder).collect()) == list(range(11))
+    near = log.withColumn("timestamp", F.timestamp_seconds(F.lit(T0) + F.col("offset")))
+    folder = write_folder(spark, near, run_folder(spark, "dedup-near"))
+    assert sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder).collect()) == [0, 1, 2, 9]
