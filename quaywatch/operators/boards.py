@@ -133,24 +133,31 @@ def _tagged_trains(doc: Column) -> Column:
     return F.concat(*parts)
 
 
-def entries_from_documents(parsed: DataFrame) -> DataFrame:
-    """One typed row per train entry (null elements included) of parsed documents.
-
-    ``explode_outer`` plus a null filter keeps the optimizer from inferring a
-    non-empty-array predicate that would re-run the JSON parse below the
-    generator.
-    """
+def train_lists(parsed: DataFrame) -> DataFrame:
+    """One row per parsed document: its header fields and ``trains``, all its train entries."""
     doc = F.col("doc")
     header = doc["stationinfo"]
-    exploded = (parsed.select(
+    return parsed.select(
         "partition", "offset", F.col("timestamp").alias("published"),
         doc["timestamp"].alias("poll_text"),
         header["id"].alias("station_id"),
         header["name"].alias("station_name"),
         header["locationX"].alias("station_x"),
         header["locationY"].alias("station_y"),
-        F.explode_outer(_tagged_trains(doc)).alias("t"),
-    ).where(F.col("t").isNotNull()))
+        _tagged_trains(doc).alias("trains"),
+    )
+
+
+def entries_from_lists(lists: DataFrame, direction: str | None = None) -> DataFrame:
+    """One typed row per train entry (null elements included), of one ``direction`` or of both.
+
+    ``explode_outer`` plus a null filter keeps the optimizer from inferring a
+    non-empty-array predicate that would re-run the JSON parse below the
+    generator.
+    """
+    trains = F.filter("trains", lambda t: t["direction"] == direction) if direction else F.col("trains")
+    exploded = (lists.select(*[c for c in lists.columns if c != "trains"], F.explode_outer(trains).alias("t"))
+                .where(F.col("t").isNotNull()))
     e = F.col("t")["e"]
     return exploded.select(
         "partition", "offset", "published",
@@ -174,6 +181,11 @@ def entries_from_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def entries_from_documents(parsed: DataFrame) -> DataFrame:
+    """One typed row per train entry (null elements included) of parsed documents."""
+    return entries_from_lists(train_lists(parsed))
+
+
 def board_entries(log: DataFrame) -> DataFrame:
     """The log flattened to one typed row per train per board snapshot.
 

@@ -178,3 +178,10 @@ def test_dedup_tells_contents_of_one_group_apart(spark, monkeypatch):
     near = log.withColumn("timestamp", F.timestamp_seconds(F.lit(T0) + F.col("offset")))
     folder = write_folder(spark, near, run_folder(spark, "dedup-near"))
     assert sorted(r.offset for r in aggregates.stream_dedup_messages(spark, folder).collect()) == [0, 1, 2, 9]
+
+
+def test_fusion_parses_documents_once_for_both_sides(spark):
+    docs = [board(d, T0 + 5, "ST1", [train("IC1", "3")]) for d in ("arrival", "departure")]
+    fused = fusion.stream_fusion(log_frame(spark, docs))
+    assert len(fused.collect()) == 1
+    assert "ReusedExchange" in fused._jdf.queryExecution().executedPlan().toString()
