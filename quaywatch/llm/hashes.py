@@ -43,14 +43,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text, at least one row each."""
+def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text, at least one row each."""
     texts = batch.column(column)
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1].astype(np.int64) \
         if len(texts) else np.zeros(1, np.int64)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
 

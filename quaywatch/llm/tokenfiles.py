@@ -31,7 +31,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +49,8 @@ CHUNK_BITS = 8
 WORD_BITS = 64
 DIRECTORY_WORDS = 8
 FILE_IDS = 1 << 21
+#: Text encoded at a time: the more it is, the more words repeat in it.
+ENCODED_BYTES = 1 << 25
 #: A text can be cut before a blank that follows something else than white space.
 CUT = re.compile(r"(?<=\S)(?= )")
 UNEVEN_BLANKS = re.compile(r"\s ")
@@ -186,11 +187,11 @@ def encode_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, end_id: in
         return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
     held = 0
-    for batch in (part for whole in batches for part in slices(whole, 1)):
+    for batch in (part for whole in batches for part in slices(whole, 1, ENCODED_BYTES)):
         texts = [_words(text or "") for text in batch.column(1).to_pylist()]
-        word_ids.learn(chain.from_iterable(words for _, words in texts))
-        for doc_id, (first, words) in zip(batch.column(0).to_pylist(), texts):
-            ids = b"".join((word_ids.encode(first), *map(word_ids.__getitem__, words), end))
+        runs = word_ids.runs([words for _, words in texts])
+        for doc_id, (first, _), run in zip(batch.column(0).to_pylist(), texts, runs):
+            ids = b"".join((word_ids.encode(first), run, end))
             doc_ids.append(doc_id)
             lengths.append(len(ids) // len(end))
             parts.append(ids)

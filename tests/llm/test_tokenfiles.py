@@ -75,3 +75,18 @@ def test_marks_join_with_those_before_them():
 def test_empty_table(spark, tmp_path):
     folder = tokenfiles.write_token_files(spark.createDataFrame([], DOCS), PATH, str(tmp_path / "ids"))
     assert tokenfiles.read_token_files(spark, folder).collect() == []
+
+
+@needs_tokenizer
+def test_runs_encode_each_different_word_once(monkeypatch):
+    with open(PATH, encoding="utf-8") as f:
+        ids = WordIds(f.read(), " ")
+    stems = ["a)", "$$$", "5", "x.)", '"', "é", "don't", "don'", "'", "x\ny", "\nx", "日本", "Ġ", " ", "y\x85", "×", "ɐ", ""]
+    lists = [[s + marks for s in stems for marks in ("", ",", "...", "?!", ")_", "'s", "$'")], [], ["word", "word,", "word$$$"] * 500, [""]]
+    want = [b"".join(ids.encode(" " + w) for w in words) for words in lists]
+    encoded = []
+    joined = ids._encode_joined
+    monkeypatch.setattr(ids, "_encode_joined", lambda words: encoded.extend(words) or joined(words))
+    assert [bytes(run) for run in ids.runs(lists)] == want
+    assert encoded.count("word") == 1 and "word," not in encoded
+    assert ids.runs([]) == [] and [bytes(r) for r in ids.runs([[], []])] == [b"", b""]
