@@ -20,23 +20,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaywatch.llm.hashes import slices
-from quaywatch.llm.words import ID_BYTES, WordIds, known_words
+from quaywatch.llm.words import CONTROL, ID_BYTES, WordIds, known_words
 from quaywatch.sources.tables import read_table
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, token_ids binary")
-# Byte tables: ASCII blanks become a space; the second one also lowers A to Z.
-BLANKS = bytes(32 if 9 <= b <= 13 else b for b in range(256))
-LOWER_BLANKS = BLANKS.lower()
+#: Text encoded at a time: the more it is, the more words repeat in it.
+ENCODED_BYTES = 1 << 25
 
 
 class LevelPacker:
@@ -75,14 +74,14 @@ class LevelPacker:
         return [p for level in sorted(self.open, reverse=True) for s in self.open[level] for p in s]
 
 
-def _words(text: str | None) -> list[str]:
-    """The words of a text, A to Z in lower case.
+def _words(texts: pa.StringArray) -> pa.ListArray:
+    """The words of each text, A to Z in lower case.
 
     The tokenizer drops blanks and lowers all letters, but finds its control
     strings first, so a text that may hold one keeps its case.
     """
-    raw = (text or "").encode()
-    return raw.translate(BLANKS if b"<|" in raw else LOWER_BLANKS).decode().split(" ")
+    texts = texts.fill_null("")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, CONTROL), texts, pc.ascii_lower(texts)))
 
 
 def pack_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, size: int, end_id: int,
@@ -107,11 +106,11 @@ def pack_task(batches: Iterator[pa.RecordBatch], word_ids: WordIds, size: int, e
             [pa.array(c, pa.int64()) for c in columns[:6]] + [pa.array(columns[6], pa.binary())],
             ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
-    for batch in (part for whole in batches for part in slices(whole, 1)):
-        texts = [_words(text) for text in batch.column(1).to_pylist()]
-        word_ids.learn(chain.from_iterable(texts))
-        for doc_id, words in zip(batch.column(0).to_pylist(), texts):
-            ids = b"".join(map(word_ids.__getitem__, words)) + end
+    for batch in (part for whole in batches for part in slices(whole, 1, ENCODED_BYTES)):
+        words = _words(batch.column(1))
+        runs = word_ids.column_runs(words.values, words.offsets.to_numpy())
+        for doc_id, run in zip(batch.column(0).to_pylist(), runs):
+            ids = b"".join((run, end))
             tokens = len(ids) // ID_BYTES
             for start in range(0, tokens, size):
                 length = min(size, tokens - start)

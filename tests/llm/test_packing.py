@@ -4,9 +4,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quaywatch.llm import packing
+from quaywatch.llm.words import known_words
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no tokenizer files")
@@ -68,3 +70,15 @@ def test_sum_of_squares_choice():
 
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_closing_marks_keep_to_the_marks_before_them():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(PATH)
+    # Made up for the test: words that differ in their last marks only, and marks that close a control string.
+    rows = ["a) b.) é!", "a), b.)., é!?, it's, 7, ,", "x<|endoftext|>, A<|startoftext|>) B."]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([text])], ["doc_id", "text"]) for i, text in enumerate(rows)]
+    with open(PATH, encoding="utf-8") as f:
+        pieces = pa.Table.from_batches(packing.pack_task(iter(batches), known_words(f.read()), 2048, 1, 0)).to_pylist()
+    got = {p["doc_id"]: np.frombuffer(p["token_ids"], "<u4").tolist() for p in pieces}
+    assert got == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(rows)}
